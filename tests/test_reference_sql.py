@@ -1,0 +1,18 @@
+"""Every named query against its set-based reference SQL, on the odd tables and the smallest scale."""
+
+import pytest
+
+from compare import data_dir, diff, duckdb_for, rows_of_spark, rows_of_sql
+from funnelstar import queries, reference_sql
+
+NAMES = sorted(n[:-4].lower() for n in dir(reference_sql) if n.endswith("_SQL"))
+NAMES = [n for n in NAMES if hasattr(queries, n)]
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+@pytest.mark.parametrize("name", NAMES)
+def test_query_matches_reference(spark, scale, name):
+    base = data_dir(scale)
+    got = rows_of_spark(getattr(queries, name)(spark, base))
+    want = rows_of_sql(duckdb_for(base), getattr(reference_sql, name.upper() + "_SQL"))
+    assert not diff(got, want), diff(got, want)
