@@ -11,9 +11,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from funnelstar.functions.parsing import parse_do_not_contact, parse_time
-from funnelstar.sources.bronze import raw_table
 from funnelstar.sources.feeds import FEEDS, FeedSet
 from funnelstar.spec import DEFAULT_SPEC, FunnelSpec
 
@@ -58,14 +58,21 @@ def dedupe_latest(df: DataFrame, key: str = KEY) -> DataFrame:
     return latest_per_key(df, key)
 
 
-def conform_activity_log(runs: DataFrame) -> DataFrame:
+def as_time(df: DataFrame, name: str) -> Column:
+    """A time field typed: parsed when it is still text, as it is when the raw table already typed it."""
+    if isinstance(df.schema[name].dataType, T.StringType):
+        return parse_time(F.col(name))
+    return F.col(name)
+
+
+def conform_activity_log(raw_activity: DataFrame) -> DataFrame:
     """The ten business fields of accepted automation activity lines, counts and run time typed."""
-    return raw_table(runs, FEEDS["automation_runs"]).drop("load_timestamp")
+    return raw_activity.select(*FEEDS["automation_runs"].fields)
 
 
-def conform_journey_status(journeys: DataFrame) -> DataFrame:
+def conform_journey_status(raw_journeys: DataFrame) -> DataFrame:
     """The five journey fields of accepted journey lines, entry time typed."""
-    return raw_table(journeys, FEEDS["journey_entries"]).drop("load_timestamp")
+    return raw_journeys.select(*FEEDS["journey_entries"].fields)
 
 
 def suppression_state(lists: DataFrame) -> DataFrame:
@@ -76,13 +83,13 @@ def suppression_state(lists: DataFrame) -> DataFrame:
 def outreach_attempts(accepted_sends: DataFrame) -> DataFrame:
     """One email attempt per accepted send line."""
     return accepted_sends.select("job_id", KEY, F.lit("EMAIL").alias("channel"),
-                                 parse_time(F.col("event_date")).alias("attempt_timestamp"))
+                                 as_time(accepted_sends, "event_date").alias("attempt_timestamp"))
 
 
 def _events(df: DataFrame, event_type: str, detail: Column | None, time_col: str) -> DataFrame:
     return df.select(F.col(KEY), F.lit(event_type).alias("event_type"),
                      (detail if detail is not None else F.lit(None).cast("string")).alias("event_detail"),
-                     parse_time(F.col(time_col)).alias("event_timestamp"))
+                     as_time(df, time_col).alias("event_timestamp"))
 
 
 def bounced_keys(accepted_bounces: DataFrame) -> DataFrame:

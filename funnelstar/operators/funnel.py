@@ -29,6 +29,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from funnelstar.operators.conform import KEY, latest_per_key
 from funnelstar.sources.feeds import FeedSet
@@ -47,7 +48,7 @@ class FunnelInputs:
     journeys and events from accepted files only."""
 
     roster: DataFrame
-    accounts: DataFrame
+    accounts: DataFrame | None
     lists: DataFrame
     journeys: DataFrame
     sends: DataFrame
@@ -70,6 +71,15 @@ class FunnelInputs:
             unsubs=feeds.accepted("unsub_log"),
         )
 
+    @classmethod
+    def from_silver(cls, subscriber: DataFrame, suppression: DataFrame, journeys: DataFrame, attempts: DataFrame,
+                    events: DataFrame) -> "FunnelInputs":
+        """Inputs from the conformed tables: subscriber rows already carry their account pairing."""
+        kind = F.col("event_type")
+        return cls(roster=subscriber, accounts=None, lists=suppression, journeys=journeys, sends=attempts,
+                   bounces=events.where(kind == "FAILED"), opens=events.where(kind == "OPENED"),
+                   clicks=events.where(kind == "CLICKED"), unsubs=events.where(kind == "OPTED_OUT"))
+
     def newest_subscriber_lines(self) -> "FunnelInputs":
         """Only the newest roster and account line per non-null key."""
         return replace(self, roster=latest_per_key(self.roster), accounts=latest_per_key(self.accounts))
@@ -77,7 +87,7 @@ class FunnelInputs:
     def for_key(self, key: str) -> "FunnelInputs":
         """Only the lines of one key; exact for every checkpoint of that key."""
         cond = F.col(KEY) == F.lit(key)
-        return FunnelInputs(*(df.where(cond) for df in (
+        return FunnelInputs(*(None if df is None else df.where(cond) for df in (
             self.roster, self.accounts, self.lists, self.journeys, self.sends, self.bounces, self.opens,
             self.clicks, self.unsubs)))
 
@@ -93,15 +103,21 @@ def bu_brand_key(df: DataFrame, bu_brand_dim: DataFrame) -> DataFrame:
     return joined.select(*df.columns, F.coalesce(F.col("_bbk"), F.lit(-1).cast("long")).alias("bu_brand_key"))
 
 
-def account_counts(accounts: DataFrame) -> DataFrame:
-    """Account lines per non-null key."""
+def account_counts(accounts: DataFrame | None) -> DataFrame | None:
+    """Account lines per non-null key (None when subscriber rows are already paired with accounts)."""
+    if accounts is None:
+        return None
     return accounts.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.count(F.lit(1)).alias("a_n"))
 
 
 def roster_profile(inputs: FunnelInputs, bu_brand_dim: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """Per roster key (the null key is one group): line counts by gate outcome."""
     rules = spec.rules
-    dnc = F.coalesce(F.upper(F.col("do_not_contact_flag")) == F.lit(rules.do_not_contact_text), F.lit(False))
+    flag = F.col("do_not_contact_flag")
+    if isinstance(inputs.roster.schema["do_not_contact_flag"].dataType, T.BooleanType):
+        dnc = F.coalesce(flag, F.lit(False))
+    else:
+        dnc = F.coalesce(F.upper(flag) == F.lit(rules.do_not_contact_text), F.lit(False))
     consent = F.col("consent_status")
     consent_ok = consent.eqNullSafe(rules.consent_value)
     no_consent = consent.isNotNull() & ~consent_ok
@@ -121,8 +137,12 @@ def roster_profile(inputs: FunnelInputs, bu_brand_dim: DataFrame, spec: FunnelSp
     lists = (inputs.lists.where(F.col(KEY).isNotNull()).groupBy(KEY)
              .agg(F.count(F.lit(1)).alias("l_n"),
                   F.count_if(F.col("list_status").eqNullSafe(rules.held_status)).alias("l_held")))
-    return (by_key.join(account_counts(inputs.accounts), KEY, "left")
-            .join(lists, KEY, "left"))
+    accounts = account_counts(inputs.accounts)
+    if accounts is None:
+        by_key = by_key.withColumn("a_n", F.lit(0).cast("long"))
+    else:
+        by_key = by_key.join(accounts, KEY, "left")
+    return by_key.join(lists, KEY, "left")
 
 
 def event_profile(inputs: FunnelInputs) -> DataFrame:

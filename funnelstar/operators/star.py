@@ -39,10 +39,12 @@ def subscriber_resolver(dim_subscriber: DataFrame, inputs: FunnelInputs, bu_bran
     their brand keys are counted per roster line and scaled by the account count.
     """
     dims = dim_subscriber.where(F.col(KEY).isNotNull()).select(KEY, "subscriber_sk")
-    brands = (bu_brand_key(inputs.roster.where(F.col(KEY).isNotNull())
-                           .select(KEY, "business_unit_id", "brand_id"), bu_brand_dim)
-              .groupBy(KEY, "bu_brand_key").agg(F.count(F.lit(1)).alias("_lines"))
-              .join(account_counts(inputs.accounts), KEY, "left")
+    lines = (bu_brand_key(inputs.roster.where(F.col(KEY).isNotNull())
+                          .select(KEY, "business_unit_id", "brand_id"), bu_brand_dim)
+             .groupBy(KEY, "bu_brand_key").agg(F.count(F.lit(1)).alias("_lines")))
+    accounts = account_counts(inputs.accounts)
+    lines = lines.withColumn("a_n", F.lit(0).cast("long")) if accounts is None else lines.join(accounts, KEY, "left")
+    brands = (lines
               .select(KEY, "bu_brand_key",
                       (F.col("_lines") * F.greatest(F.coalesce(F.col("a_n"), F.lit(0)), F.lit(1))).alias("combos")))
     return dims.join(brands, KEY, "left").select(

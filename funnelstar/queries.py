@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from funnelstar.operators import conform, funnel, governance, health, reports, star
 from funnelstar.operators.conform import KEY
+from funnelstar.plans import jobs
 from funnelstar.plans.funnel_plan import FunnelPlan
+from funnelstar.plans.store import TableStore
 from funnelstar.sources import bronze
 from funnelstar.sources.feeds import FEEDS, FeedSet
 from funnelstar.spec import UNKNOWN_MEMBER
@@ -33,7 +35,7 @@ def _plan(spark: SparkSession, base_dir: str, **kw) -> FunnelPlan:
 
 def _load(feed: str):
     def load(spark: SparkSession, base_dir: str) -> DataFrame:
-        return bronze.raw_table(_feeds(spark, base_dir).lines(feed), FEEDS[feed])
+        return _feeds(spark, base_dir).raw(feed)
     load.__name__ = f"load_{feed}"
     load.__doc__ = f"Typed raw table of the {feed} feed: lines of accepted files only."
     return load
@@ -70,12 +72,12 @@ def conform_subscriber(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def conform_activity_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted automation activity lines, counts and run time typed."""
-    return conform.conform_activity_log(_feeds(spark, base_dir).lines("automation_runs"))
+    return conform.conform_activity_log(_feeds(spark, base_dir).raw("automation_runs"))
 
 
 def conform_journey_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted journey lines, entry time typed."""
-    return conform.conform_journey_status(_feeds(spark, base_dir).lines("journey_entries"))
+    return conform.conform_journey_status(_feeds(spark, base_dir).raw("journey_entries"))
 
 
 def suppression_state(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -316,7 +318,7 @@ def sustained_lag_breach(spark: SparkSession, base_dir: str, pattern: str = heal
 def exclusion_cross_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recomputed gate exclusions against the platform's latest reported counts."""
     p = _plan(spark, base_dir)
-    activity = conform.conform_activity_log(p.feeds.lines("automation_runs"))
+    activity = conform.conform_activity_log(p.feeds.raw("automation_runs"))
     return health.exclusion_cross_check(p.stars, activity)
 
 
@@ -343,7 +345,7 @@ def quality_checks(spark: SparkSession, base_dir: str, as_of: dt.datetime = heal
     freshness = health.load_freshness(bronze.load_audit(p.feeds), as_of)
     lag = health.refresh_lag_health(_history(spark, base_dir), as_of)
     sla = reports.quality_sla(p.reconciliation)
-    activity = conform.conform_activity_log(p.feeds.lines("automation_runs"))
+    activity = conform.conform_activity_log(p.feeds.raw("automation_runs"))
     cross = health.exclusion_cross_check(p.stars, activity)
     return p, freshness, lag, sla, cross
 
@@ -357,7 +359,7 @@ def health_check_suite(spark: SparkSession, base_dir: str, as_of: dt.datetime =
 def contract_compliance_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Data-contract verdicts: reconciliation, cross-check, policies, refresh lag and grain."""
     p = _plan(spark, base_dir)
-    activity = conform.conform_activity_log(p.feeds.lines("automation_runs"))
+    activity = conform.conform_activity_log(p.feeds.raw("automation_runs"))
     return health.contract_compliance_report(
         spark,
         reports.reconciliation_exceptions(p.reconciliation),
@@ -366,3 +368,48 @@ def contract_compliance_report(spark: SparkSession, base_dir: str) -> DataFrame:
         health.sustained_lag_breach(_history(spark, base_dir)),
         funnel.grain_violations(p.weighted),
     )
+
+
+# Jobs over a table store ------------------------------------------------------------------
+# Each takes an optional store folder; without one, a new store inside the session's
+# checkpoint folder is used, so the call is a clean first run.
+
+def _store(spark: SparkSession, store_root: str | None) -> TableStore:
+    return TableStore(spark, store_root) if store_root else TableStore.scratch(spark)
+
+
+def bronze_daily_load(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load every landed file not loaded before into the typed raw tables; the audit of all loaded files."""
+    return jobs.load_bronze(_store(spark, store_root), _feeds(spark, base_dir))
+
+
+def silver_refresh(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """After the bronze load, rebuild the six conformed tables; row count per written table."""
+    store = _store(spark, store_root)
+    jobs.load_bronze(store, _feeds(spark, base_dir))
+    return jobs.refresh_silver(store)
+
+
+def gold_star_refresh(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """After bronze and silver, rebuild and publish the star together; row count per written table."""
+    store = _store(spark, store_root)
+    jobs.load_bronze(store, _feeds(spark, base_dir))
+    jobs.refresh_silver(store)
+    return jobs.refresh_gold(store)
+
+
+def reconciliation_publish(spark: SparkSession, base_dir: str, as_of: dt.datetime = health.DEFAULT_AS_OF,
+                           store_root: str | None = None) -> DataFrame:
+    """Store the step-to-step reconciliation of the current star, stamped with ``as_of``."""
+    store = _store(spark, store_root)
+    if store.read(jobs.GOLD, "fact_subscriber_checkpoint") is None:
+        jobs.load_bronze(store, _feeds(spark, base_dir))
+        jobs.refresh_silver(store)
+        jobs.refresh_gold(store)
+    return jobs.publish_reconciliation(store, as_of)
+
+
+def daily_end_to_end_refresh(spark: SparkSession, base_dir: str, as_of: dt.datetime = health.DEFAULT_AS_OF,
+                             store_root: str | None = None) -> DataFrame:
+    """Landed files to published star, reconciliation and health checks; returns the reconciliation."""
+    return jobs.daily_refresh(_store(spark, store_root), _feeds(spark, base_dir), _history(spark, base_dir), as_of)

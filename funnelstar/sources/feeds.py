@@ -107,33 +107,44 @@ def read_landing_csv(spark: SparkSession, path: str, feed: str, load_ts=None) ->
 
 
 class FeedSet:
-    """The lines of all ten feeds, read once and shared by every job built on them."""
+    """The lines of all ten feeds, read on first use and shared by every job built on them."""
 
-    def __init__(self, frames: dict[str, DataFrame]):
-        missing = [name for name in FEEDS if name not in frames]
-        if missing:
+    def __init__(self, frames: dict | None = None, loader=None):
+        self._frames = dict(frames or {})
+        self._loader = loader
+        missing = [name for name in FEEDS if name not in self._frames]
+        if missing and loader is None:
             raise ValueError(f"feeds missing: {missing}")
-        self._frames = dict(frames)
         self._accepted: dict[str, DataFrame] = {}
+        self._raw: dict[str, DataFrame] = {}
 
     @classmethod
     def from_dir(cls, spark: SparkSession, base_dir: str) -> "FeedSet":
-        return cls({name: read_feed(spark, base_dir, name) for name in FEEDS})
+        return cls(loader=lambda name: read_feed(spark, base_dir, name))
 
     def lines(self, feed: str) -> DataFrame:
+        if feed not in self._frames:
+            self._frames[feed] = self._loader(feed)
         return self._frames[feed]
 
     def accepted(self, feed: str) -> DataFrame:
         """Lines of the feed's accepted files (whole-file rejection applied)."""
         if feed not in self._accepted:
             from funnelstar.sources.bronze import accepted_lines
-            self._accepted[feed] = accepted_lines(self._frames[feed], FEEDS[feed])
+            self._accepted[feed] = accepted_lines(self.lines(feed), FEEDS[feed])
         return self._accepted[feed]
 
+    def raw(self, feed: str) -> DataFrame:
+        """The feed's typed raw table."""
+        if feed not in self._raw:
+            from funnelstar.sources.bronze import raw_table
+            self._raw[feed] = raw_table(self.lines(feed), FEEDS[feed])
+        return self._raw[feed]
+
     def replace(self, **frames: DataFrame) -> "FeedSet":
         """A copy with some feeds' lines replaced (for example a new roster version)."""
-        return FeedSet({**self._frames, **frames})
+        return FeedSet({**{n: self.lines(n) for n in FEEDS if n not in frames}, **frames})
 
     def map(self, fn) -> "FeedSet":
         """A copy with ``fn(feed_name, lines)`` applied to every feed."""
-        return FeedSet({name: fn(name, df) for name, df in self._frames.items()})
+        return FeedSet({name: fn(name, self.lines(name)) for name in FEEDS})
