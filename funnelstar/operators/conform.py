@@ -103,15 +103,26 @@ def reached_sends(accepted_sends: DataFrame, accepted_bounces: DataFrame) -> Dat
     return _events(kept, "REACHED", None, "event_date")
 
 
+# Event feeds: (event type, detail column or None, time column).
+EVENT_SOURCES = {
+    "bounce_log": ("FAILED", "bounce_category", "event_date"),
+    "unsub_log": ("OPTED_OUT", "unsub_reason", "unsub_date_utc"),
+    "open_log": ("OPENED", None, "event_date"),
+    "click_log": ("CLICKED", "link_name", "event_date"),
+}
+
+
+def events_of(feed: str, lines: DataFrame) -> DataFrame:
+    """One outreach event per accepted line of an event feed."""
+    event_type, detail, time_col = EVENT_SOURCES[feed]
+    return _events(lines, event_type, F.col(detail) if detail else None, time_col)
+
+
 def outreach_event_stream_rows(bounces: DataFrame, unsubs: DataFrame, opens: DataFrame,
                                clicks: DataFrame) -> DataFrame:
     """The append-only outreach events: FAILED, OPTED_OUT, OPENED and CLICKED, one per line."""
-    return reduce(DataFrame.unionByName, [
-        _events(bounces, "FAILED", F.col("bounce_category"), "event_date"),
-        _events(unsubs, "OPTED_OUT", F.col("unsub_reason"), "unsub_date_utc"),
-        _events(opens, "OPENED", None, "event_date"),
-        _events(clicks, "CLICKED", F.col("link_name"), "event_date"),
-    ])
+    return reduce(DataFrame.unionByName, [events_of(feed, df) for feed, df in zip(
+        ("bounce_log", "unsub_log", "open_log", "click_log"), (bounces, unsubs, opens, clicks))])
 
 
 def outreach_events(feeds: FeedSet) -> DataFrame:
