@@ -16,14 +16,8 @@ US_TIME = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) (AM|PM)$"
 COUNT_TEXT = r"^[+-]?\d+$"
 
 
-def _part(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).cast("int")
-
-
-def _seconds(whole: Column, fraction: Column) -> Column:
-    # Micro-second precision: further fraction digits are cut, as Spark does.
-    frac = F.when(fraction == "", F.lit("0")).otherwise(F.substring(fraction, 2, 6))
-    return F.concat(whole, F.lit("."), frac).cast("decimal(16,6)")
+def _int(text: Column, pos: int, length: int) -> Column:
+    return F.substring(text, pos, length).try_cast("int")
 
 
 def parse_time(text: Column) -> Column:
@@ -31,21 +25,22 @@ def parse_time(text: Column) -> Column:
 
     Null for blank text, other layouts, and values that name no real instant
     (month 13, 30 February, hour 24, second 60, 12-hour clock hour 00 or 13).
-    The result does not depend on the session time zone.
+    One regular expression checks the layout; the fields then sit at fixed
+    positions, so they are cut with ``substring``. The result does not depend
+    on the session time zone.
     """
-    iso = F.try_make_timestamp_ntz(
-        _part(text, ISO_TIME, 1), _part(text, ISO_TIME, 2), _part(text, ISO_TIME, 3),
-        _part(text, ISO_TIME, 4), _part(text, ISO_TIME, 5),
-        _seconds(F.regexp_extract(text, ISO_TIME, 6), F.regexp_extract(text, ISO_TIME, 7)),
-    )
-    hour12 = _part(text, US_TIME, 4)
-    hour24 = F.pmod(hour12, F.lit(12)) + F.when(F.regexp_extract(text, US_TIME, 7) == "PM", 12).otherwise(0)
-    us = F.try_make_timestamp_ntz(
-        _part(text, US_TIME, 3), _part(text, US_TIME, 1), _part(text, US_TIME, 2),
-        hour24, _part(text, US_TIME, 5), F.regexp_extract(text, US_TIME, 6).cast("decimal(16,6)"),
-    )
-    iso_ok = text.rlike(ISO_TIME) & (_part(text, ISO_TIME, 6) < 60)
-    us_ok = text.rlike(US_TIME) & hour12.between(1, 12) & (_part(text, US_TIME, 6) < 60)
+    fraction = F.substring(text, 21, 6)
+    iso_seconds = F.concat(F.substring(text, 18, 2), F.lit("."),
+                           F.when(fraction == "", F.lit("0")).otherwise(fraction)).try_cast("decimal(16,6)")
+    iso = F.try_make_timestamp_ntz(_int(text, 1, 4), _int(text, 6, 2), _int(text, 9, 2), _int(text, 12, 2),
+                                   _int(text, 15, 2), iso_seconds)
+    hour12 = _int(text, 12, 2)
+    hour24 = F.pmod(hour12, F.lit(12)) + F.when(F.substring(text, 21, 2) == "PM", 12).otherwise(0)
+    us = F.try_make_timestamp_ntz(_int(text, 7, 4), _int(text, 1, 2), _int(text, 4, 2), hour24, _int(text, 15, 2),
+                                  F.substring(text, 18, 2).try_cast("decimal(16,6)"))
+    seconds_ok = _int(text, 18, 2) < 60
+    iso_ok = text.rlike(ISO_TIME) & seconds_ok
+    us_ok = text.rlike(US_TIME) & seconds_ok & hour12.between(1, 12)
     return F.when(iso_ok, iso).when(us_ok, us).otherwise(F.lit(None).cast("timestamp_ntz"))
 
 
@@ -69,3 +64,14 @@ def parse_do_not_contact(flag: Column, true_text: str = "TRUE") -> Column:
 def is_invalid(raw: Column, parsed: Column) -> Column:
     """A non-null text value that its typing rejected."""
     return raw.isNotNull() & parsed.isNull()
+
+
+def ntz_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal from a naive datetime (or its text), independent of any time zone."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def utc_wall_clock(instant: Column) -> Column:
+    """A zoned timestamp (an instant) as ``timestamp_ntz`` in UTC, whatever the session time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))

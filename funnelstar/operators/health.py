@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from funnelstar.functions.parsing import ntz_literal
 from funnelstar.sources.bronze import SUCCESS
 from funnelstar.sources.feeds import FEEDS
 
@@ -39,7 +40,7 @@ _EPOCH = dt.datetime(1970, 1, 1)
 
 
 def _ts(value) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz_literal(value)
 
 
 def epoch_seconds(ts: Column) -> Column:

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelstar.functions.parsing import ntz_literal
 from funnelstar.operators import conform, dimensions, funnel, health, reports, star
 from funnelstar.plans.store import TableStore, new_version
 from funnelstar.sources import bronze
@@ -125,7 +126,7 @@ def stored_reconciliation(store: TableStore) -> DataFrame:
 
 def publish_reconciliation(store: TableStore, as_of: dt.datetime) -> DataFrame:
     """Store the reconciliation stamped with ``as_of``, replacing the previous version as a whole."""
-    recon = stored_reconciliation(store).withColumn("computed_timestamp", F.lit(as_of).cast("timestamp_ntz"))
+    recon = stored_reconciliation(store).withColumn("computed_timestamp", ntz_literal(as_of))
     store.publish("reconciliation", {"funnel_reconciliation": recon})
     return store.read("reconciliation", "funnel_reconciliation")
 
@@ -138,7 +139,7 @@ def run_health_checks(store: TableStore, history: DataFrame, as_of: dt.datetime)
     sla = reports.quality_sla(stored_reconciliation(store))
     cross = health.exclusion_cross_check(stars_from_fact(fact), store.read(SILVER, "automation_activity_log"))
     rows = health.health_check_suite(freshness, lag, sla, cross)
-    store.publish("health", {"health_checks": rows.withColumn("as_of", F.lit(as_of).cast("timestamp_ntz"))})
+    store.publish("health", {"health_checks": rows.withColumn("as_of", ntz_literal(as_of))})
     return store.read("health", "health_checks").select("check_name", "subject", "status")
 
 

@@ -101,8 +101,9 @@ def read_landing_csv(spark: SparkSession, path: str, feed: str, load_ts=None) ->
           .option("header", True).option("mode", "PERMISSIVE").option("multiLine", True)
           .option("escape", '"').option("enforceSchema", True)
           .csv(path))
-    stamp = (F.lit(load_ts).cast("timestamp_ntz") if load_ts is not None
-             else F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
+    from funnelstar.functions.parsing import ntz_literal, utc_wall_clock
+    stamp = (ntz_literal(load_ts) if load_ts is not None
+             else utc_wall_clock(F.col("_metadata.file_modification_time")))
     return df.select(*spec.fields, F.col("_metadata.file_name").alias("source_file"), stamp.alias("load_ts"))
 
 
