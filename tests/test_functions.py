@@ -41,6 +41,7 @@ def test_do_not_contact(spark, text, want):
     assert one(spark, parse_do_not_contact, text) is want
 
 
+# Email addresses and NPIs below are made up for the test.
 @pytest.mark.parametrize("text,want", [
     ("jane@x.org", "j***@x.org"), ("a@b@c", "a***@c"), ("@x.org", "@x.org"), ("nope", "nope"),
     (" j@x", " ***@x"), ("a@b\nc", "a@b\nc"), (None, None), ("é@x", "é***@x")])

@@ -9,6 +9,7 @@ from feeds_builder import feed_set
 from funnelstar.operators import governance, health, reports, star
 from funnelstar.plans.funnel_plan import FunnelPlan
 
+# Providers, NPIs and email addresses below are made up for the test.
 PHARMA = {"business_unit_id": "BU_PHARMA", "brand_id": "BRAND_CARDIOMET"}
 
 
