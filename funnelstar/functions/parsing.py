@@ -11,37 +11,47 @@ from pyspark.sql import functions as F
 
 # Accepted time forms: ISO 'YYYY-MM-DD HH:MM:SS' with an optional fraction, and
 # the platform export form 'MM/DD/YYYY HH:MM:SS AM|PM'.
-ISO_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(\.\d+)?$"
-US_TIME = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) (AM|PM)$"
+ISO_TIME = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$"
+US_TIME = "^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} (AM|PM)$"
 COUNT_TEXT = r"^[+-]?\d+$"
 
-
-def _int(text: Column, pos: int, length: int) -> Column:
-    return F.substring(text, pos, length).try_cast("int")
-
-
-def parse_time(text: Column) -> Column:
-    """Parse either accepted time form into ``timestamp_ntz``.
+# Typing of both time forms as one SQL expression over the text column <text>.
+# One regular expression checks the layout; the fields then sit at fixed
+# positions and are cut with substring. Seconds must be below 60 and a 12-hour
+# clock hour within 1..12; try_make_timestamp_ntz rejects other impossible
+# values (month 13, 30 February, hour 24).
+TIME_SQL = f"""
+CASE
+  WHEN <text> RLIKE '{ISO_TIME}' AND try_cast(substring(<text>, 18, 2) AS INT) < 60 THEN
+    try_make_timestamp_ntz(
+      try_cast(substring(<text>, 1, 4) AS INT), try_cast(substring(<text>, 6, 2) AS INT),
+      try_cast(substring(<text>, 9, 2) AS INT), try_cast(substring(<text>, 12, 2) AS INT),
+      try_cast(substring(<text>, 15, 2) AS INT),
+      try_cast(concat(substring(<text>, 18, 2), '.',
+                      CASE WHEN substring(<text>, 21, 6) = '' THEN '0' ELSE substring(<text>, 21, 6) END)
+               AS DECIMAL(16, 6)))
+  WHEN <text> RLIKE '{US_TIME}' AND try_cast(substring(<text>, 18, 2) AS INT) < 60
+       AND try_cast(substring(<text>, 12, 2) AS INT) BETWEEN 1 AND 12 THEN
+    try_make_timestamp_ntz(
+      try_cast(substring(<text>, 7, 4) AS INT), try_cast(substring(<text>, 1, 2) AS INT),
+      try_cast(substring(<text>, 4, 2) AS INT),
+      pmod(try_cast(substring(<text>, 12, 2) AS INT), 12)
+        + CASE WHEN substring(<text>, 21, 2) = 'PM' THEN 12 ELSE 0 END,
+      try_cast(substring(<text>, 15, 2) AS INT), try_cast(substring(<text>, 18, 2) AS DECIMAL(16, 6)))
+END"""
+
+
+def parse_time(name: str) -> Column:
+    """Parse the text column ``name`` in either accepted time form into ``timestamp_ntz``.
 
     Null for blank text, other layouts, and values that name no real instant
     (month 13, 30 February, hour 24, second 60, 12-hour clock hour 00 or 13).
-    One regular expression checks the layout; the fields then sit at fixed
-    positions, so they are cut with ``substring``. The result does not depend
-    on the session time zone.
+    The fraction of a second is cut to microseconds. The result does not
+    depend on the session time zone. The expression is built from SQL text,
+    one call into the JVM, because feeds type several time fields per plan.
     """
-    fraction = F.substring(text, 21, 6)
-    iso_seconds = F.concat(F.substring(text, 18, 2), F.lit("."),
-                           F.when(fraction == "", F.lit("0")).otherwise(fraction)).try_cast("decimal(16,6)")
-    iso = F.try_make_timestamp_ntz(_int(text, 1, 4), _int(text, 6, 2), _int(text, 9, 2), _int(text, 12, 2),
-                                   _int(text, 15, 2), iso_seconds)
-    hour12 = _int(text, 12, 2)
-    hour24 = F.pmod(hour12, F.lit(12)) + F.when(F.substring(text, 21, 2) == "PM", 12).otherwise(0)
-    us = F.try_make_timestamp_ntz(_int(text, 7, 4), _int(text, 1, 2), _int(text, 4, 2), hour24, _int(text, 15, 2),
-                                  F.substring(text, 18, 2).try_cast("decimal(16,6)"))
-    seconds_ok = _int(text, 18, 2) < 60
-    iso_ok = text.rlike(ISO_TIME) & seconds_ok
-    us_ok = text.rlike(US_TIME) & seconds_ok & hour12.between(1, 12)
-    return F.when(iso_ok, iso).when(us_ok, us).otherwise(F.lit(None).cast("timestamp_ntz"))
+    quoted = "`" + name.replace("`", "``") + "`"
+    return F.expr(TIME_SQL.replace("<text>", quoted))
 
 
 def parse_count(text: Column) -> Column:

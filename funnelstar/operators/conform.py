@@ -61,7 +61,7 @@ def dedupe_latest(df: DataFrame, key: str = KEY) -> DataFrame:
 def as_time(df: DataFrame, name: str) -> Column:
     """A time field typed: parsed when it is still text, as it is when the raw table already typed it."""
     if isinstance(df.schema[name].dataType, T.StringType):
-        return parse_time(F.col(name))
+        return parse_time(name)
     return F.col(name)
 
 

@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from funnelstar.functions.aggregates import count_where
 from funnelstar.operators.conform import KEY, latest_per_key
 from funnelstar.sources.feeds import FeedSet
 from funnelstar.spec import (DEFAULT_SPEC, EXCLUDED_STATUSES, FAILED_STATUSES, PASSED_STATUSES, UNKNOWN_MEMBER,
@@ -126,23 +127,26 @@ def roster_profile(inputs: FunnelInputs, bu_brand_dim: DataFrame, spec: FunnelSp
                                                "hcp_tier", "business_unit_id", "brand_id"), bu_brand_dim)
     by_key = roster.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("r_n"),
-        F.count_if(passed).alias("r_pass"),
-        F.count_if(no_consent).alias("r_ex_consent"),
-        F.count_if(~passed & ~no_consent & dnc).alias("r_ex_dnc"),
-        F.count_if(~passed & ~no_consent & ~dnc).alias("r_ex_unknown"),
-        F.count_if(F.coalesce(F.col("specialty").isin(*rules.allowed_specialties), F.lit(False))).alias("r_spec"),
-        F.count_if(~F.col("hcp_tier").eqNullSafe(rules.blocked_tier)).alias("r_tier"),
-        F.count_if(F.col("bu_brand_key") == -1).alias("r_bb_unknown"),
+        count_where(passed).alias("r_pass"),
+        count_where(no_consent).alias("r_ex_consent"),
+        count_where(~passed & ~no_consent & dnc).alias("r_ex_dnc"),
+        count_where(~passed & ~no_consent & ~dnc).alias("r_ex_unknown"),
+        count_where(F.coalesce(F.col("specialty").isin(*rules.allowed_specialties), F.lit(False))).alias("r_spec"),
+        count_where(~F.col("hcp_tier").eqNullSafe(rules.blocked_tier)).alias("r_tier"),
+        count_where(F.col("bu_brand_key") == -1).alias("r_bb_unknown"),
     )
     lists = (inputs.lists.where(F.col(KEY).isNotNull()).groupBy(KEY)
              .agg(F.count(F.lit(1)).alias("l_n"),
-                  F.count_if(F.col("list_status").eqNullSafe(rules.held_status)).alias("l_held")))
+                  count_where(F.col("list_status").eqNullSafe(rules.held_status)).alias("l_held")))
     accounts = account_counts(inputs.accounts)
     if accounts is None:
         by_key = by_key.withColumn("a_n", F.lit(0).cast("long"))
     else:
         by_key = by_key.join(accounts, KEY, "left")
-    return by_key.join(lists, KEY, "left")
+    by_key = by_key.join(lists, KEY, "left")
+    zero = F.lit(0).cast("long")
+    return by_key.select(*[F.coalesce(F.col(c), zero).alias(c) if c in ("a_n", "l_n", "l_held") else c
+                           for c in by_key.columns])
 
 
 def event_profile(inputs: FunnelInputs) -> DataFrame:
@@ -153,34 +157,47 @@ def event_profile(inputs: FunnelInputs) -> DataFrame:
     for df, kind in kinds:
         part = df.select(KEY, F.lit(kind).alias("_kind"))
         union = part if union is None else union.unionByName(part)
-    return union.groupBy(KEY).agg(*[F.count_if(F.col("_kind") == k).alias(f"{k}_n") for _, k in kinds])
+    return union.groupBy(KEY).agg(*[count_where(F.col("_kind") == k).alias(f"{k}_n") for _, k in kinds])
 
 
-def key_profile(inputs: FunnelInputs, bu_brand_dim: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
-    """One row per key seen in the roster or the events, with every count the funnel needs.
+GATE_COUNTS = ("r_n", "r_pass", "r_ex_consent", "r_ex_dnc", "r_ex_unknown", "r_spec", "r_tier", "r_bb_unknown",
+               "a_n", "l_n", "l_held")
+EVENT_COUNTS = ("s_n", "b_n", "o_n", "c_n", "u_n")
 
-    The full outer join matches non-null keys only, so the roster's and the
-    events' null-key groups stay separate rows, as null keys never join.
+
+def gate_counts(prof: DataFrame) -> DataFrame:
+    """Adds the rows passing each gate and the key's star weights to per-key line counts.
+
+    Only roster, account and list counts are read, so this applies to the
+    roster-side profile alone as well as to the full key profile.
     """
-    prof = roster_profile(inputs, bu_brand_dim, spec).join(event_profile(inputs), KEY, "full_outer")
     zero = F.lit(0).cast("long")
-    counts = ["r_n", "r_pass", "r_ex_consent", "r_ex_dnc", "r_ex_unknown", "r_spec", "r_tier", "r_bb_unknown",
-              "a_n", "l_n", "l_held", "s_n", "b_n", "o_n", "c_n", "u_n"]
-    prof = prof.select(KEY, *[F.coalesce(F.col(c), zero).alias(c) for c in counts])
     keyed = F.col(KEY).isNotNull()
     m_a = F.greatest(F.col("a_n"), F.lit(1))
-    prof = prof.withColumn("m_a", m_a)
     # Conformed rows of the key: each roster line times its account lines (at least one).
-    prof = prof.withColumn("conformed", F.col("r_n") * F.col("m_a"))
+    conformed = F.col("r_n") * m_a
     # Rows passing each gate; gates 3 onwards only ever join non-null keys.
-    prof = prof.withColumn("p2", F.when(keyed, F.col("r_pass") * F.col("m_a")).otherwise(zero))
-    prof = prof.withColumn("p3", F.col("r_spec") * F.col("m_a") * F.col("p2"))
-    prof = prof.withColumn("p4", F.col("r_tier") * F.col("m_a") * F.col("p3"))
-    prof = prof.withColumn("p5", F.when(F.col("l_n") == 0, F.col("p4"))
-                           .otherwise(F.col("p4") * (F.col("l_n") - F.col("l_held"))))
+    p2 = F.when(keyed, F.col("r_pass") * m_a).otherwise(zero)
+    p3 = F.col("r_spec") * m_a * p2
+    p4 = F.col("r_tier") * m_a * p3
+    p5 = F.when(F.col("l_n") == 0, p4).otherwise(p4 * (F.col("l_n") - F.col("l_held")))
+    prof = prof.select("*", m_a.alias("m_a"), conformed.alias("conformed"), p2.alias("p2"), p3.alias("p3"),
+                       p4.alias("p4"), p5.alias("p5"))
     return prof.select("*", *star_weights(F.col(KEY), F.col("conformed"), F.col("r_bb_unknown") * F.col("m_a")))
 
 
+def key_profile(inputs: FunnelInputs, bu_brand_dim: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
+    """One row per key seen in the roster or the events, with every count the funnel needs.
+
+    The full outer join matches non-null keys only, so the roster's and the
+    events' null-key groups stay separate rows, as null keys never join.
+    """
+    prof = roster_profile(inputs, bu_brand_dim, spec).join(event_profile(inputs), KEY, "full_outer")
+    zero = F.lit(0).cast("long")
+    prof = prof.select(KEY, *[F.coalesce(F.col(c), zero).alias(c) for c in GATE_COUNTS + EVENT_COUNTS])
+    return gate_counts(prof)
+
+
 def star_weights(key: Column, conformed: Column, conformed_unknown_brand: Column) -> list[Column]:
     """How many fact rows one checkpoint row of this key becomes, and how many fall to unknown members.
 
@@ -235,10 +252,13 @@ def weighted_checkpoint_rows(inputs: FunnelInputs, bu_brand_dim: DataFrame,
     )
     base = (prof.select(KEY, *STAR_WEIGHTS, F.inline(rows))
             .where(F.col("copies") > 0))
+    # Gate 6 rows need only the roster-side counts, so the event feeds are
+    # aggregated once, for the base rows, and never for this branch.
+    passed_lists = gate_counts(roster_profile(inputs, bu_brand_dim, spec)).where(F.col("p5") > 0)
     journeys = (inputs.journeys.where(F.col(KEY).isNotNull())
                 .groupBy(KEY, F.col("journey_status").alias("event_status"))
                 .agg(F.count(F.lit(1)).alias("j_n")))
-    at_journey = (prof.where(F.col("p5") > 0).select(KEY, "p5", *STAR_WEIGHTS)
+    at_journey = (passed_lists.select(KEY, "p5", *STAR_WEIGHTS)
                   .join(journeys, KEY)
                   .select(KEY, *STAR_WEIGHTS, F.lit(6).cast("long").alias("checkpoint_key"),
                           F.lit(-1).cast("long").alias("reason_key"), "event_status",

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from funnelstar.functions.aggregates import count_where
 from funnelstar.functions.parsing import ntz_literal
 from funnelstar.sources.bronze import SUCCESS
 from funnelstar.sources.feeds import FEEDS
@@ -157,7 +158,7 @@ def retirement_gate(query_log: DataFrame, deprecations: Iterable[tuple[str, dt.d
     since = F.timestamp_add("DAY", F.lit(-QUIET_DAYS), _ts(as_of))
     text = F.lower(F.col("query_text"))
     recent = query_log.where(F.col("start_time") > since)
-    counts = recent.agg(*[F.count_if(text.contains(F.lower(F.lit(name)))).alias(f"_n{i}")
+    counts = recent.agg(*[count_where(text.contains(F.lower(F.lit(name)))).alias(f"_n{i}")
                           for i, (name, _) in enumerate(deps)])
     rows = F.array(*[F.struct(F.lit(name).alias("object_name"), F.lit(notice).cast("date").alias("notice_date"),
                               F.col(f"_n{i}").alias("recent_queries"))
@@ -191,7 +192,7 @@ def contract_compliance_report(spark: SparkSession, exceptions: DataFrame, cross
     def missing(table, column, policy):
         hit = ((F.col("table_name") == table) & (F.col("column_name") == column)
                & (F.col("policy_name") == policy) & F.col("attached"))
-        return coverage.agg(F.when(F.count_if(hit) > 0, F.lit(0)).otherwise(F.lit(1)).cast("long").alias("v"))
+        return coverage.agg(F.when(count_where(hit) > 0, F.lit(0)).otherwise(F.lit(1)).cast("long").alias("v"))
 
     def count(df):
         return df.agg(F.count(F.lit(1)).alias("v"))

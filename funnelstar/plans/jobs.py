@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelstar.functions.aggregates import count_where
 from funnelstar.functions.parsing import ntz_literal
 from funnelstar.operators import conform, dimensions, funnel, health, reports, star
 from funnelstar.plans.store import TableStore, new_version
@@ -111,8 +112,8 @@ def stars_from_fact(fact: DataFrame) -> DataFrame:
     return fact.groupBy("checkpoint_key", "reason_key", "event_status", "passed_flag", "excluded_flag",
                         "failed_flag").agg(
         F.count(F.lit(1)).alias("fact_rows"),
-        F.count_if(F.col("subscriber_sk") == -1).alias("unknown_subscriber_rows"),
-        F.count_if(F.col("bu_brand_key") == -1).alias("unknown_brand_rows"))
+        count_where(F.col("subscriber_sk") == -1).alias("unknown_subscriber_rows"),
+        count_where(F.col("bu_brand_key") == -1).alias("unknown_brand_rows"))
 
 
 def stored_reconciliation(store: TableStore) -> DataFrame:

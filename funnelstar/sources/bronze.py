@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelstar.functions.aggregates import count_where
 from funnelstar.functions.parsing import is_invalid, parse_count, parse_time
 from funnelstar.sources.feeds import COUNT, FEEDS, TIME, Feed, FeedSet
 
@@ -24,7 +25,7 @@ SKIPPED = "SKIPPED"
 def typed_value(feed: Feed, name: str) -> Column:
     kind = feed.typed_fields.get(name)
     if kind == TIME:
-        return parse_time(F.col(name))
+        return parse_time(name)
     if kind == COUNT:
         return parse_count(F.col(name))
     return F.col(name)
@@ -40,7 +41,7 @@ def file_verdicts(lines: DataFrame, feed: Feed) -> DataFrame:
     """One row per delivered file: total and bad line counts and its load time."""
     return (lines.groupBy("source_file")
             .agg(F.count(F.lit(1)).alias("total_lines"),
-                 F.count_if(bad_line(feed)).alias("bad_lines"),
+                 count_where(bad_line(feed)).alias("bad_lines"),
                  F.max("load_ts").alias("load_ts")))
 
 

@@ -81,11 +81,20 @@ def line_schema(feed: Feed) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in feed.fields])
 
 
+def table_schema(feed: Feed) -> T.StructType:
+    """Layout of a feed's Parquet copy: the text fields, the file name and the naive landing time."""
+    return T.StructType(line_schema(feed).fields + [T.StructField("source_file", T.StringType()),
+                                                    T.StructField("load_ts", T.TimestampNTZType())])
+
+
 def read_feed(spark: SparkSession, base_dir: str, feed: str) -> DataFrame:
-    """Lines of one feed from ``<base_dir>/<feed>.parquet``, in declared field order."""
+    """Lines of one feed from ``<base_dir>/<feed>.parquet``, in declared field order.
+
+    The layout is declared (:func:`table_schema`) rather than inferred, so no
+    file footers are read while the plan is built.
+    """
     spec = FEEDS[feed]
-    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{feed}.parquet")
-    return df.select(*spec.fields, "source_file", "load_ts")
+    return spark.read.schema(table_schema(spec)).parquet(f"{base_dir.rstrip('/')}/{feed}.parquet")
 
 
 def read_landing_csv(spark: SparkSession, path: str, feed: str, load_ts=None) -> DataFrame:

@@ -13,6 +13,10 @@ def one(spark, expr, value, schema="v string"):
     return spark.createDataFrame([(value,)], schema).select(expr(F.col("v")).alias("r")).first()[0]
 
 
+def one_named(spark, expr, value):
+    return spark.createDataFrame([(value,)], "v string").select(expr("v").alias("r")).first()[0]
+
+
 @pytest.mark.parametrize("text,want", [
     ("2026-07-01 01:02:03", dt.datetime(2026, 7, 1, 1, 2, 3)),
     ("2026-07-01 01:02:03.5", dt.datetime(2026, 7, 1, 1, 2, 3, 500000)),
@@ -26,7 +30,7 @@ def one(spark, expr, value, schema="v string"):
     ("2026-7-1 01:02:03", None), (None, None),
 ])
 def test_parse_time(spark, text, want):
-    assert one(spark, parse_time, text) == want
+    assert one_named(spark, parse_time, text) == want
 
 
 @pytest.mark.parametrize("text,want", [("12", 12), ("-3", -3), ("+5", 5), ("12,345", None), (" 1", None),
