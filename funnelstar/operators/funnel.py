@@ -275,12 +275,15 @@ def outcome_flags(status: Column) -> list[Column]:
 
 
 def expand(weighted: DataFrame, copies: str = "copies", partitions: int | None = None,
-           chunk: int = EXPAND_CHUNK) -> DataFrame:
+           chunk: int = EXPAND_CHUNK, position: str | None = None) -> DataFrame:
     """Turn weighted rows into that many literal rows.
 
     Large counts are cut into chunks of at most ``chunk`` copies, and chunks
     are hash-distributed before they are expanded, so one very large count is
     written by many tasks, and no task holds more than one chunk at a time.
+    With ``position``, each copy also gets its index 0..copies-1 within its
+    weighted row, which tells otherwise identical rows apart (for example to
+    spread them when sorting).
     """
     out_cols = [col for col in weighted.columns if col != copies]
     spark = weighted.sparkSession
@@ -290,8 +293,11 @@ def expand(weighted: DataFrame, copies: str = "copies", partitions: int | None =
                                                           F.floor((F.col(copies) - 1) / chunk).cast("long"))))
                .withColumn("_n", F.least(F.lit(chunk).cast("long"), F.col(copies) - F.col("_chunk") * chunk)))
     spread = chunked.repartition(n, F.xxhash64(*[F.col(c) for c in out_cols], F.col("_chunk")))
-    return (spread.select(*out_cols, F.explode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))).alias("_i"))
-            .drop("_i"))
+    copies_of = F.array_repeat(F.lit(0), F.col("_n").cast("int"))
+    if position is None:
+        return spread.select(*out_cols, F.explode(copies_of).alias("_i")).drop("_i")
+    rows = spread.select(*out_cols, "_chunk", F.posexplode(copies_of).alias("_i", "_v"))
+    return rows.select(*out_cols, (F.col("_chunk") * chunk + F.col("_i")).alias(position))
 
 
 def checkpoint_rows_from(weighted: DataFrame) -> DataFrame:

@@ -181,10 +181,19 @@ def quality_sla(recon: DataFrame) -> DataFrame:
 
 
 def subscriber_lineage(lineage: DataFrame, dim_cp: DataFrame, dim_rsn: DataFrame) -> DataFrame:
-    """Every fact row with business key, step, status, reason and owner, by key then step."""
+    """Every fact row with business key, step, status, reason and owner, by key then step.
+
+    Order within a (key, step) tie is free, so ties are broken by a hash of
+    the row's reason, status and copy number. Every sort key is then distinct,
+    and the range partitioning of the global sort can split even the orphan
+    rows collected under 'UNKNOWN' across many tasks.
+    """
     labelled = (lineage.join(F.broadcast(dim_cp.select("checkpoint_key", "step_sequence", "checkpoint_name")),
                              "checkpoint_key")
                 .join(F.broadcast(dim_rsn.select("reason_key", "reason_description", "responsible_party")),
                       "reason_key", "left")
-                .select(*LINEAGE_COLUMNS, "copies"))
-    return expand(labelled).orderBy(F.col(KEY).asc_nulls_last(), F.col("step_sequence").asc_nulls_last())
+                .select(*LINEAGE_COLUMNS, "reason_key", "copies"))
+    rows = expand(labelled, position="_copy")
+    tiebreak = F.xxhash64("reason_key", "event_status", "_copy")
+    return (rows.orderBy(F.col(KEY).asc_nulls_last(), F.col("step_sequence").asc_nulls_last(), tiebreak)
+            .select(*LINEAGE_COLUMNS))

@@ -224,8 +224,8 @@ def lineage_lookup(spark: SparkSession, base_dir: str, key: str = "HCP0000000001
     wanted = key.strip()
     plan = _plan(spark, base_dir, only_key=None if wanted == UNKNOWN_MEMBER else wanted)
     lineage = star.lineage_counts(plan.stars).where(F.col(KEY) == F.lit(wanted))
-    rows = reports.subscriber_lineage(lineage, plan.dim_checkpoint, plan.dim_reason)
-    return rows.orderBy(F.col("step_sequence").asc_nulls_last())
+    # Already ordered by key then step; one key's rows are therefore ordered by step.
+    return reports.subscriber_lineage(lineage, plan.dim_checkpoint, plan.dim_reason)
 
 
 def checkpoint_summary(spark: SparkSession, base_dir: str) -> DataFrame:
