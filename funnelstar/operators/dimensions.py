@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from funnelstar.operators.conform import KEY
+from funnelstar.operators.funnel import expand
 from funnelstar.session import checkpoint_dir
 from funnelstar.spec import DEFAULT_SPEC, UNKNOWN_KEY, UNKNOWN_MEMBER, FunnelSpec
 
@@ -65,15 +66,23 @@ def number_by_key(rows: DataFrame, order: list[str], number_col: str) -> DataFra
     """Number rows 1..N in ascending binary order of the ``order`` columns (nulls last).
 
     A global ``row_number`` would pull every row into one task. Instead the
-    rows are range-partitioned and sorted (ties on the first column are broken
-    by the remaining ones, so a key holding a large share of the rows is still
-    split across tasks), the sorted result is checkpointed so partition
-    boundaries cannot move between evaluations, and each row's number is its
-    partition's offset, from a running total over the per-partition counts,
-    plus its position inside the partition.
+    rows are range-partitioned and sorted, the sorted result is checkpointed
+    so partition boundaries cannot move between evaluations, and each row's
+    number is its partition's offset, from a running total over the
+    per-partition counts, plus its position inside the partition.
+
+    A range partition holds every row of one sort key, so the sort key must
+    tell all rows apart: ties on ``order`` are broken by the remaining
+    columns, and fully identical rows (which are interchangeable) are counted
+    map-side and expanded with a copy number that ends the sort key. A key or
+    a group of repeated rows holding a large share of the data is therefore
+    split across tasks.
     """
     checkpoint_dir(rows.sparkSession)
-    ordered = (rows.orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    sort_cols = list(order) + [c for c in rows.columns if c not in order]
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = expand(counted, copies="_copies", position="_copy")
+    ordered = (copies.orderBy(*[F.col(c).asc_nulls_last() for c in sort_cols], "_copy")
                .checkpoint(eager=True))
     tagged = ordered.select("*", F.spark_partition_id().alias("_pid"),
                             F.monotonically_increasing_id().alias("_mid"))
