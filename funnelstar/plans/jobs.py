@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from funnelstar.functions.aggregates import count_where
 from funnelstar.functions.parsing import ntz_literal
-from funnelstar.operators import conform, dimensions, funnel, health, reports, star
+from funnelstar.operators import conform, dimensions, funnel, governance, health, reports, star
 from funnelstar.plans.store import TableStore, new_version
 from funnelstar.sources import bronze
 from funnelstar.sources.feeds import FEEDS, FeedSet
@@ -63,6 +63,18 @@ def raw(store: TableStore, feed: str) -> DataFrame:
     return table
 
 
+def anonymize_bronze_roster(store: TableStore) -> DataFrame:
+    """Monthly retention pass: rewrite the stored raw roster with the NPI erased for unsubscribed keys.
+
+    The new roster version replaces the loaded batches it was made from, so
+    every later silver and gold refresh reads the anonymised lines. Running
+    it again changes nothing.
+    """
+    accounts = raw(store, "email_accounts")
+    return store.rewrite(BRONZE, FEEDS["hcp_roster"].raw_table,
+                         lambda roster: governance.anonymize_unsubscribed(roster, accounts))
+
+
 def refresh_silver(store: TableStore, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """Rebuild the six conformed tables from the committed raw tables; row count per table."""
     sends, bounces = raw(store, "send_log"), raw(store, "bounce_log")

@@ -13,6 +13,10 @@ Two kinds of layer:
 * *appended* layers (bronze) add one batch per commit under a caller-chosen
   batch key; a batch key already committed is never written again, so a
   replayed batch is a no-op. Readers take the union of committed batches.
+  A table of an appended layer can also be *rewritten* as a whole (for
+  example to erase a field): the rewrite commit names the versions it
+  supersedes, which readers then skip, so a batch committed while the
+  rewrite ran stays visible.
 """
 
 from __future__ import annotations
@@ -26,7 +30,8 @@ from pyspark.sql import functions as F
 
 from funnelstar.session import checkpoint_dir
 
-COMMIT_SCHEMA = "layer string, batch_key string, version string, tables string, committed_at timestamp_ntz"
+COMMIT_SCHEMA = ("layer string, batch_key string, version string, tables string, committed_at timestamp_ntz, "
+                 "replaces string")
 
 
 def new_version() -> str:
@@ -52,8 +57,10 @@ class TableStore:
             return []
         return log.where(F.col("layer") == layer).orderBy("version").collect()
 
-    def _commit(self, layer: str, batch_key: str, version: str, tables: list[str]) -> None:
-        row = [(layer, batch_key, version, ",".join(tables), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+    def _commit(self, layer: str, batch_key: str, version: str, tables: list[str],
+                replaces: list[str] | None = None) -> None:
+        row = [(layer, batch_key, version, ",".join(tables), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+                ",".join(replaces) if replaces is not None else None)]
         (self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_commits"))
 
@@ -84,11 +91,32 @@ class TableStore:
         self._commit(layer, batch_key, version, list(tables))
         return True
 
+    def _visible_versions(self, layer: str, name: str) -> list[str]:
+        """Committed versions holding rows of an appended table, minus those a rewrite superseded."""
+        holding = [c for c in self.commits(layer) if name in c.tables.split(",")]
+        superseded = {v for c in holding if c.replaces for v in c.replaces.split(",")}
+        return [c.version for c in holding if c.version not in superseded]
+
     def read_appended(self, layer: str, name: str, schema=None) -> DataFrame | None:
         """All committed batches of an appended table."""
-        paths = [f"{self.root}/{layer}/{name}/{c.version}" for c in self.commits(layer)
-                 if name in c.tables.split(",")]
+        paths = [f"{self.root}/{layer}/{name}/{v}" for v in self._visible_versions(layer, name)]
         if not paths:
             return None
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*paths)
+
+    def rewrite(self, layer: str, name: str, change) -> DataFrame:
+        """Replace an appended table by ``change(current table)``, written as one new version.
+
+        The versions read are fixed before the change runs and recorded in
+        the commit, so only they are superseded. Returns the table as readers
+        now see it.
+        """
+        versions = self._visible_versions(layer, name)
+        if not versions:
+            raise RuntimeError(f"no committed rows of {layer}/{name} to rewrite")
+        current = self.spark.read.parquet(*[f"{self.root}/{layer}/{name}/{v}" for v in versions])
+        version = new_version()
+        change(current).write.parquet(f"{self.root}/{layer}/{name}/{version}")
+        self._commit(layer, f"rewrite-{version}", version, [name], replaces=versions)
+        return self.read_appended(layer, name)

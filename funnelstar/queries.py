@@ -409,6 +409,16 @@ def reconciliation_publish(spark: SparkSession, base_dir: str, as_of: dt.datetim
     return jobs.publish_reconciliation(store, as_of)
 
 
+def monthly_retention_pass(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load any new files, then rewrite the stored raw roster with unsubscribed keys' NPI erased.
+
+    Returns the stored raw roster as later refreshes read it.
+    """
+    store = _store(spark, store_root)
+    jobs.load_bronze(store, _feeds(spark, base_dir))
+    return jobs.anonymize_bronze_roster(store)
+
+
 def daily_end_to_end_refresh(spark: SparkSession, base_dir: str, as_of: dt.datetime = health.DEFAULT_AS_OF,
                              store_root: str | None = None) -> DataFrame:
     """Landed files to published star, reconciliation and health checks; returns the reconciliation."""
