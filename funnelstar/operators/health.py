@@ -91,17 +91,31 @@ def refresh_lag_health(history: DataFrame, as_of=DEFAULT_AS_OF, pattern: str = D
 def sustained_lag_breach(history: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Breaching refreshes that directly follow another breaching refresh of the same table.
 
-    A failed refresh (no end time) breaks a run of breaches.
+    A failed refresh (no end time) breaks a run of breaches. A table refreshed
+    very often holds many rows, so the ordering is split by day: the previous
+    refresh comes from a window over (table, day), and the first refresh of a
+    day takes the last refresh of the table's previous day with refreshes, from
+    one row per (table, day).
     """
     lag = refresh_lag_seconds()
     rows = (history.where(F.col("qualified_name").ilike(pattern))
             .select("qualified_name", "refresh_start_time", lag.alias("lag_sec"),
-                    F.coalesce(lag > F.col("target_lag_sec") * 2, F.lit(False)).alias("_breach")))
-    w = Window.partitionBy("qualified_name").orderBy("refresh_start_time")
-    rows = rows.select("*", F.lag("_breach").over(w).alias("_prev_breach"),
-                       F.lag("lag_sec").over(w).alias("previous_lag_sec"))
-    return (rows.where(F.col("_breach") & F.coalesce(F.col("_prev_breach"), F.lit(False)))
-            .select("qualified_name", "refresh_start_time", "lag_sec", "previous_lag_sec"))
+                    F.coalesce(lag > F.col("target_lag_sec") * 2, F.lit(False)).alias("_breach"),
+                    F.date_trunc("DAY", F.col("refresh_start_time")).alias("_day")))
+    w = Window.partitionBy("qualified_name", "_day").orderBy("refresh_start_time")
+    rows = rows.select("*", F.lag(F.lit(True)).over(w).isNull().alias("_first_of_day"),
+                       F.lag("_breach").over(w).alias("_prev_breach"), F.lag("lag_sec").over(w).alias("_prev_lag"))
+    days = (rows.groupBy("qualified_name", "_day")
+            .agg(F.max(F.struct("refresh_start_time", "_breach", "lag_sec")).alias("_last")))
+    carried = days.select(F.col("qualified_name").alias("_name"), F.col("_day").alias("_carry_day"),
+                          F.lag("_last").over(Window.partitionBy("qualified_name").orderBy("_day")).alias("_carry"))
+    joined = rows.join(carried, (rows.qualified_name == carried._name) & rows._day.eqNullSafe(carried._carry_day),
+                       "left")
+    first = F.col("_first_of_day")
+    prev_breach = F.when(first, F.col("_carry._breach")).otherwise(F.col("_prev_breach"))
+    prev_lag = F.when(first, F.col("_carry.lag_sec")).otherwise(F.col("_prev_lag"))
+    return (joined.where(F.col("_breach") & F.coalesce(prev_breach, F.lit(False)))
+            .select("qualified_name", "refresh_start_time", "lag_sec", prev_lag.alias("previous_lag_sec")))
 
 
 def latest_reported_exclusions(activity: DataFrame) -> DataFrame:
