@@ -218,39 +218,44 @@ def star_weights(key: Column, conformed: Column, conformed_unknown_brand: Column
             w_unknown_brand.alias("w_unknown_brand")]
 
 
-def _row(checkpoint: int, reason: int, status: str, copies: Column) -> Column:
-    return F.struct(F.lit(checkpoint).cast("long").alias("checkpoint_key"),
-                    F.lit(reason).cast("long").alias("reason_key"),
-                    F.lit(status).alias("event_status"),
-                    copies.cast("long").alias("copies"))
+# The checkpoint rows one key contributes (gate 6 is added per journey line
+# below): checkpoint, reason, status, and how many copies, as SQL over the
+# key's profile columns.
+KEY_ROWS = (
+    (1, -1, "ENTERED", "conformed"),
+    (2, -1, "PASSED", "r_pass * m_a"),
+    (2, 1, "EXCLUDED", "r_ex_consent * m_a"),
+    (2, 2, "EXCLUDED", "r_ex_dnc * m_a"),
+    (2, -1, "EXCLUDED", "r_ex_unknown * m_a"),
+    (3, -1, "PASSED", "r_spec * m_a * p2"),
+    (3, 3, "EXCLUDED", "(r_n - r_spec) * m_a * p2"),
+    (4, -1, "PASSED", "p4"),
+    (4, 4, "EXCLUDED", "(r_n - r_tier) * m_a * p3"),
+    (5, 5, "EXCLUDED", "p4 * l_held"),
+    (5, -1, "PASSED", "p5"),
+    (7, -1, "SENT", "CASE WHEN s_n > 0 THEN 1 ELSE 0 END"),
+    (8, 6, "FAILED", "b_n"),
+    (8, -1, "REACHED", "CASE WHEN subscriber_key IS NULL OR b_n = 0 THEN s_n ELSE 0 END"),
+    (9, -1, "OPENED", "o_n"),
+    (9, -1, "CLICKED", "c_n"),
+    (9, 7, "OPTED_OUT", "u_n"),
+)
+
+
+def key_rows() -> Column:
+    """A generator of the :data:`KEY_ROWS` of one profile row, as one SQL expression."""
+    structs = ", ".join(
+        f"named_struct('checkpoint_key', CAST({cp} AS BIGINT), 'reason_key', CAST({reason} AS BIGINT), "
+        f"'event_status', '{status}', 'copies', CAST({copies} AS BIGINT))"
+        for cp, reason, status, copies in KEY_ROWS)
+    return F.expr(f"inline(array({structs}))")
 
 
 def weighted_checkpoint_rows(inputs: FunnelInputs, bu_brand_dim: DataFrame,
                              spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """All checkpoint rows as (key, checkpoint, reason, status, copies) plus the key's star weights."""
     prof = key_profile(inputs, bu_brand_dim, spec)
-    c, m = F.col, F.col("m_a")
-    keyed = c(KEY).isNotNull()
-    rows = F.array(
-        _row(1, -1, "ENTERED", c("conformed")),
-        _row(2, -1, "PASSED", c("r_pass") * m),
-        _row(2, 1, "EXCLUDED", c("r_ex_consent") * m),
-        _row(2, 2, "EXCLUDED", c("r_ex_dnc") * m),
-        _row(2, -1, "EXCLUDED", c("r_ex_unknown") * m),
-        _row(3, -1, "PASSED", c("r_spec") * m * c("p2")),
-        _row(3, 3, "EXCLUDED", (c("r_n") - c("r_spec")) * m * c("p2")),
-        _row(4, -1, "PASSED", c("p4")),
-        _row(4, 4, "EXCLUDED", (c("r_n") - c("r_tier")) * m * c("p3")),
-        _row(5, 5, "EXCLUDED", c("p4") * c("l_held")),
-        _row(5, -1, "PASSED", c("p5")),
-        _row(7, -1, "SENT", F.when(c("s_n") > 0, 1).otherwise(0)),
-        _row(8, 6, "FAILED", c("b_n")),
-        _row(8, -1, "REACHED", F.when(~keyed | (c("b_n") == 0), c("s_n")).otherwise(0)),
-        _row(9, -1, "OPENED", c("o_n")),
-        _row(9, -1, "CLICKED", c("c_n")),
-        _row(9, 7, "OPTED_OUT", c("u_n")),
-    )
-    base = (prof.select(KEY, *STAR_WEIGHTS, F.inline(rows))
+    base = (prof.select(KEY, *STAR_WEIGHTS, key_rows())
             .where(F.col("copies") > 0))
     # Gate 6 rows need only the roster-side counts, so the event feeds are
     # aggregated once, for the base rows, and never for this branch.
