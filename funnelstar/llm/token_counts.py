@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import pandas as pd
 import regex
@@ -83,6 +84,12 @@ class TokenCounter:
         return sum(map(self.counts.__getitem__, self.pretokens(text)))
 
 
+@cache
+def token_counter(path: str) -> TokenCounter:
+    """One counter per Python process: the proof and the kept counts serve the next task too."""
+    return TokenCounter(path)
+
+
 def add_token_counts(docs: DataFrame, tokenizer_path: str, text: str = "text", name: str = "n_tokens") -> DataFrame:
     """Add the token count of the text column; null and empty texts have 0 tokens.
 
@@ -91,7 +98,7 @@ def add_token_counts(docs: DataFrame, tokenizer_path: str, text: str = "text", n
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = TokenCounter(tokenizer_path)
+        counter = token_counter(tokenizer_path)
         for texts in batches:
             yield texts.map(lambda t: counter.count(t) if t else 0).astype("int64")
 
