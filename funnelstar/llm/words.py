@@ -127,15 +127,20 @@ def range_hashes(total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def runs(first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of `size` neighbours within one text start in a flat array, and each text's first run."""
+    counts = np.maximum(np.diff(first) - size + 1, 0)
+    new = np.concatenate([[0], np.cumsum(counts)])
+    return np.arange(new[-1]) + np.repeat(first[:-1] - new[:-1], counts), new
+
+
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of `size` words within a text, and where each text's runs begin."""
-    counts = np.maximum(np.diff(words.first) - size + 1, 0)
-    first = np.concatenate([[0], np.cumsum(counts)])
+    """Hashes of all runs of `size` words within a text, and each text's first run."""
     n = max(len(words.hashes) - size + 1, 0)
     combined = np.zeros(n, np.uint64)
     for k in range(size):
         combined = combined * np.uint64(FACTOR) + words.hashes[k : k + n]
-    at = np.arange(first[-1]) + np.repeat(words.first[:-1] - first[:-1], counts)
+    at, first = runs(words.first, size)
     return mix(combined[at]), first
 
 
