@@ -17,15 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelstar.llm.words import ALPHANUMERIC, blocks, find_words, list_of, runs, windows
+from funnelstar.llm.words import ALPHANUMERIC, blocks, count_words, find_words, identified, join_found, list_of, runs, windows
 
 WINDOW = 10
 GRAM = 5
 #: Up to so many fingerprints (about 100 bytes each) the benchmark side is sent to every executor.
 BROADCAST_FINGERPRINTS = 500_000
 
-WORD_COUNT = "id long, version long, n_words long"
-FINGERPRINTS = f"{WORD_COUNT}, windows array<long>, marks array<struct<at:int,gram:long>>"
+FINGERPRINTS = "id long, version long, n_words long, windows array<long>, marks array<struct<at:int,gram:long>>"
 
 
 def lowest_grams(grams: np.ndarray, first: np.ndarray, stretch: int) -> np.ndarray:
@@ -58,17 +57,6 @@ def fingerprints(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
         )
 
 
-def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
-        counts = pa.array(np.diff(find_words(block.column("text"), ALPHANUMERIC).first))
-        yield pa.RecordBatch.from_arrays([block.column("id"), block.column("version"), counts], ["id", "version", "n_words"])
-
-
-def _texts(table: DataFrame, key: str) -> DataFrame:
-    """Key, text and a hash of the text, which tells rows that repeat a key apart."""
-    return table.select(F.col(key).cast("long").alias("id"), F.xxhash64("text").alias("version"), "text")
-
-
 def _marks(texts: DataFrame, window: int) -> DataFrame:
     """One row per kept gram with the windows that hold it; number j starts j words before the gram."""
     reach = window - min(GRAM, window) + 1
@@ -87,9 +75,9 @@ def shared_windows(docs: DataFrame, items: DataFrame, doc_key: str = "doc_id", i
     Item texts shorter than a window match as a whole; each such length takes
     one more pass over the documents.
     """
-    item_texts, doc_texts = _texts(items, item_key), _texts(docs, doc_key)
+    item_texts, doc_texts = identified(items, item_key), identified(docs, doc_key)
     lengths = (
-        item_texts.mapInArrow(word_counts, WORD_COUNT).where("n_words > 0")
+        count_words(item_texts, ALPHANUMERIC).where("n_words > 0")
         .select(F.least("n_words", F.lit(WINDOW)).alias("length")).distinct()
     )
     found = None
@@ -133,10 +121,9 @@ def contamination(docs: DataFrame, items: DataFrame, doc_key: str = "doc_id", it
         covered(F.collect_set(F.struct("start", "length"))).alias("n_hit"),
         F.array_sort(F.collect_set(F.col("item").cast("string"))).alias("items"),
     )
-    counts = _texts(docs, doc_key).mapInArrow(word_counts, WORD_COUNT).distinct()
-    same = counts["id"].eqNullSafe(hits["id"]) & counts["version"].eqNullSafe(hits["version"])
-    return counts.join(hits, same, "left").select(
-        counts["id"], counts["version"], "n_words",
+    counts = count_words(identified(docs, doc_key), ALPHANUMERIC)
+    return join_found(counts, hits).select(
+        "id", "version", "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
     )

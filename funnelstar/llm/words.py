@@ -15,6 +15,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
 SEED = 0x5EED
@@ -149,3 +151,26 @@ def list_of(values: pa.Array | np.ndarray, first: np.ndarray) -> pa.ListArray:
     if isinstance(values, np.ndarray):
         values = pa.array(values.view(np.int64) if values.dtype == np.uint64 else values)
     return pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), values)
+
+
+def identified(table: DataFrame, key: str) -> DataFrame:
+    """Columns id, version and text; version is a hash of the text and tells rows that repeat a key apart."""
+    return table.select(F.col(key).cast("long").alias("id"), F.xxhash64("text").alias("version"), "text")
+
+
+def count_words(texts: DataFrame, rule: WordRule) -> DataFrame:
+    """Columns id, version and n_words; rows equal in id and text are one."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            counts = pa.array(np.diff(find_words(block.column("text"), rule).first))
+            yield pa.RecordBatch.from_arrays([block.column("id"), block.column("version"), counts], ["id", "version", "n_words"])
+
+    return texts.mapInArrow(count, "id long, version long, n_words long").distinct()
+
+
+def join_found(counts: DataFrame, found: DataFrame) -> DataFrame:
+    """Left join of what was found in some texts to all of them by id and version; null ids match."""
+    found = found.withColumnsRenamed({"id": "found_id", "version": "found_version"})
+    same = F.col("id").eqNullSafe(F.col("found_id")) & (F.col("version") == F.col("found_version"))
+    return counts.join(found, same, "left").drop("found_id", "found_version")
