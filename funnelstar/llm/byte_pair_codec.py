@@ -30,9 +30,10 @@ from pyspark.sql import functions as F
 
 from funnelstar.llm.token_counts import SETTLED, SPLIT_PATTERN
 
-MOST_STATES = 200_000
-KEPT_PIECES = 300_000
+MOST_STATES = 100_000
+KEPT_PIECES = 200_000
 DECODE_CHUNK = 4096
+BYTES = [bytes([b]) for b in range(256)]
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -65,15 +66,45 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.beginnings = {token[:n] for token in ranks for n in range(1, len(token))}
         self.joined: dict[bytes, list[bytes]] = {}
+        self.known: dict[tuple[bytes, bytes], bool] = {}
+        #: For each proper beginning of a token, the earliest rank at which its first byte is joined to the right.
+        self.beginnings: dict[bytes, int] = {}
+        #: For each token, the rank at which its last byte is joined to the left.
+        self.closed = {token: self.edge_rank(token, 1) for token in ranks}
+        for token in ranks:
+            opened = self.edge_rank(token, 0)
+            for n in range(1, len(token)):
+                self.beginnings[token[:n]] = min(opened, self.beginnings.get(token[:n], opened))
         self.reset()
 
     def reset(self) -> None:
+        self.known.clear()
         self.numbers = {self.START: 0}
         self.states = [self.START]
         self.steps: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
 
+    def edge_rank(self, token: bytes, side: int) -> int:
+        """Rank of the join that takes in the token's first (0) or last (1) byte."""
+        while len(token) > 1 and len(parts := self.halves(token)) == 2:
+            if len(parts[side]) == 1:
+                return self.ranks[token]
+            token = parts[side]
+        return len(self.ranks)
+
+    def may_begin(self, last: bytes, since: bytes) -> bool:
+        """Whether some token beginning with `since` may stand after `last`; may be true if none can.
+
+        It is false if the two bytes that meet there are joined before either
+        of them is taken in by its own side.
+        """
+        if since not in self.beginnings:
+            return False
+        if not last:
+            return True
+        meeting = self.ranks.get(last[-1:] + since[:1], len(self.ranks))
+        return meeting >= min(self.beginnings[since], self.closed[last])
+
     def halves(self, token: bytes) -> list[bytes]:
         """The two parts joined last when the merges make this token; a single part if they never do."""
         if token not in self.joined:
@@ -106,16 +137,22 @@ class Transducer:
         """Follow every reading by one more byte and write what all of them share."""
         readings, ended = [], None
         for last, waiting, since in self.states[state]:
-            since += bytes([byte])
-            if ended is None and self.is_token(last, since):
-                ended = since, (*waiting, self.ranks[since]), b""
-            if since in self.beginnings:
+            since += BYTES[byte]
+            if ended is None and since in self.ranks:
+                pair = last, since
+                if pair not in self.known:
+                    self.known[pair] = self.is_token(last, since)
+                if self.known[pair]:
+                    ended = since, (*waiting, self.ranks[since]), b""
+            if self.may_begin(last, since):
                 readings.append((last, waiting, since))
         if ended:
             readings.append(ended)
-        shared = len(os.path.commonprefix([waiting for _, waiting, _ in readings]))
+        shared = 0
+        if readings[0][1]:
+            shared = len(os.path.commonprefix([waiting for _, waiting, _ in readings]))
         written = readings[0][1][:shared]
-        key = tuple((last, waiting[shared:], since) for last, waiting, since in readings)
+        key = tuple((last, waiting[shared:], since) for last, waiting, since in readings) if shared else tuple(readings)
         if key not in self.numbers:
             self.numbers[key] = len(self.states)
             self.states.append(key)
@@ -180,6 +217,15 @@ def decode_stream(ids: Iterable[np.ndarray], tokens: list[bytes]) -> Iterator[st
     yield machine.decode(b"", final=True)
 
 
+def lists(rows: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rows, np.empty(0, np.int32)])))
+
+
+def decode(ids: np.ndarray, tokens: list[bytes]) -> str:
+    return "".join(decode_stream((ids[i : i + DECODE_CHUNK] for i in range(0, len(ids), DECODE_CHUNK)), tokens))
+
+
 def encode_column(docs: DataFrame, ranks_path: str, text: str = "text", name: str = "ids") -> DataFrame:
     """Add the token ids of the text column; null and empty texts give an empty list."""
 
@@ -187,9 +233,7 @@ def encode_column(docs: DataFrame, ranks_path: str, text: str = "text", name: st
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = encoder(ranks_path)
         for texts in batches:
-            ids = [known.encode(t.as_py() or "") for t in texts]
-            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
+            yield lists([known.encode(t.as_py() or "") for t in texts])
 
     return docs.withColumn(name, encode(F.col(text)))
 
@@ -198,27 +242,36 @@ def decode_column(docs: DataFrame, ranks_path: str, ids: str = "ids", name: str
     """Add the text of a column of token ids; null gives an empty text, bytes that are no UTF-8 give U+FFFD."""
 
     @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = list(read_ranks(ranks_path))
-        for lists in batches:
-            texts = []
-            for row in lists:
-                values = row.values.to_numpy(zero_copy_only=False) if row.is_valid else np.empty(0, np.int32)
-                chunks = (values[i : i + DECODE_CHUNK] for i in range(0, len(values), DECODE_CHUNK))
-                texts.append("".join(decode_stream(chunks, tokens)))
-            yield pa.array(texts, pa.string())
+        for rows in batches:
+            yield pa.array([decode(np.array(ids.as_py() or [], np.int32), tokens) for ids in rows], pa.string())
+
+    return docs.withColumn(name, decoded(F.col(ids)))
+
+
+def round_trip(docs: DataFrame, ranks_path: str, text: str = "text", name: str = "coded") -> DataFrame:
+    """Add a struct of the token ids and the text decoded from them, made in one Python process per task."""
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = encoder(ranks_path)
+        tokens = list(known.pieces.ranks)
+        for texts in batches:
+            ids = [known.encode(t.as_py() or "") for t in texts]
+            back = pa.array([decode(row, tokens) for row in ids], pa.string())
+            yield pa.StructArray.from_arrays([lists(ids), back], ["ids", "decoded"])
 
-    return docs.withColumn(name, decode(F.col(ids)))
+    return docs.withColumn(name, coded(F.col(text)))
 
 
 def document_codes(spark: SparkSession, sf_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Token count and digests of every document's ids and of the text decoded from them."""
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    coded = decode_column(encode_column(docs, path).select("doc_id", "ids"), path)
-    return coded.select(
+    return round_trip(docs, path).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded"), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
