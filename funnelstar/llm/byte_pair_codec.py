@@ -19,7 +19,6 @@ import codecs
 import os
 from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +29,8 @@ from pyspark.sql import functions as F
 
 from funnelstar.llm.token_counts import SETTLED, SPLIT_PATTERN
 
-MOST_STATES = 100_000
-KEPT_PIECES = 200_000
+MOST_STATES = 200_000
+KEPT_PIECES = 400_000
 DECODE_CHUNK = 4096
 BYTES = [bytes([b]) for b in range(256)]
 
@@ -53,8 +52,12 @@ def merge(piece: bytes, ranks: dict[bytes, int], parts_left: int = 1) -> list[by
     return parts
 
 
+def packed(token: int) -> bytes:
+    return token.to_bytes(4, "little")
+
+
 class Transducer:
-    """Reads bytes, writes token ids.
+    """Reads bytes, writes token ids, four bytes each.
 
     A state holds one reading per place where the next token may begin: the
     token before that place, the tokens not yet written, and the bytes since.
@@ -82,7 +85,7 @@ class Transducer:
         self.known.clear()
         self.numbers = {self.START: 0}
         self.states = [self.START]
-        self.steps: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
+        self.steps: list[dict[int, tuple[int, bytes]]] = [{}]
 
     def edge_rank(self, token: bytes, side: int) -> int:
         """Rank of the join that takes in the token's first (0) or last (1) byte."""
@@ -96,10 +99,8 @@ class Transducer:
         """Whether some token beginning with `since` may stand after `last`; may be true if none can.
 
         It is false if the two bytes that meet there are joined before either
-        of them is taken in by its own side.
+        is taken in by its own side.
         """
-        if since not in self.beginnings:
-            return False
         if not last:
             return True
         meeting = self.ranks.get(last[-1:] + since[:1], len(self.ranks))
@@ -133,25 +134,25 @@ class Transducer:
                 break
         return True
 
-    def build_step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+    def build_step(self, state: int, byte: int) -> tuple[int, bytes]:
         """Follow every reading by one more byte and write what all of them share."""
         readings, ended = [], None
         for last, waiting, since in self.states[state]:
             since += BYTES[byte]
+            pair = last, since
             if ended is None and since in self.ranks:
-                pair = last, since
                 if pair not in self.known:
                     self.known[pair] = self.is_token(last, since)
                 if self.known[pair]:
-                    ended = since, (*waiting, self.ranks[since]), b""
-            if self.may_begin(last, since):
+                    ended = since, (*waiting, packed(self.ranks[since])), b""
+            if since in self.beginnings and self.may_begin(last, since):
                 readings.append((last, waiting, since))
         if ended:
             readings.append(ended)
         shared = 0
         if readings[0][1]:
             shared = len(os.path.commonprefix([waiting for _, waiting, _ in readings]))
-        written = readings[0][1][:shared]
+        written = b"".join(readings[0][1][:shared])
         key = tuple((last, waiting[shared:], since) for last, waiting, since in readings) if shared else tuple(readings)
         if key not in self.numbers:
             self.numbers[key] = len(self.states)
@@ -160,28 +161,28 @@ class Transducer:
         self.steps[state][byte] = step = self.numbers[key], written
         return step
 
-    def run(self, piece: bytes) -> list[int]:
+    def run(self, piece: bytes) -> bytes:
         if len(self.states) > MOST_STATES:
             self.reset()
         state, out, steps = 0, [], self.steps
         for byte in piece:
             state, written = steps[state].get(byte) or self.build_step(state, byte)
             if written:
-                out += written
-        return out + list(self.states[state][-1][1])
+                out.append(written)
+        return b"".join((*out, *self.states[state][-1][1]))
 
 
 class Pieces(dict):
-    """Ids of a piece of text: whole pieces in the vocabulary at once, others through the transducer."""
+    """Packed ids of a piece of text: pieces in the vocabulary at once, others through the transducer."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.transducer = ranks, Transducer(ranks)
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
+    def __missing__(self, piece: str) -> bytes:
         if len(self) >= KEPT_PIECES:
             self.clear()
         raw = piece.encode()
-        ids = (self.ranks[raw],) if raw in self.ranks else tuple(self.transducer.run(raw))
+        ids = packed(self.ranks[raw]) if raw in self.ranks else self.transducer.run(raw)
         if len(raw) < 100:
             self[piece] = ids
         return ids
@@ -200,7 +201,7 @@ class Encoder:
     def encode(self, text: str) -> np.ndarray:
         if not text.isascii() and self.unsettled(text):
             return np.array(self.library.encode_ordinary(text), np.int32)
-        return np.fromiter(chain.from_iterable(map(self.pieces.__getitem__, self.split(text))), np.int32)
+        return np.frombuffer(b"".join(map(self.pieces.__getitem__, self.split(text))), np.dtype("<i4"))
 
 
 @cache
