@@ -46,6 +46,8 @@ class Words(NamedTuple):
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
+    #: Running total of the weighted bytes, from which hashes of parts of words follow.
+    total: np.ndarray
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -120,7 +122,7 @@ def find_words(texts: pa.Array, rule: WordRule) -> Words:
     up, _ = powers(len(data))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values[data] * up, out=total[1:])
-    return Words(range_hashes(total, starts, ends), starts, ends, np.searchsorted(starts, offsets))
+    return Words(range_hashes(total, starts, ends), starts, ends, np.searchsorted(starts, offsets), total)
 
 
 def range_hashes(total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -129,6 +131,11 @@ def range_hashes(total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def beginnings(words: Words, size: int) -> np.ndarray:
+    """Hash of each word's first `size` bytes; words that are no longer than that have their own hash."""
+    return range_hashes(words.total, words.starts, np.minimum(words.starts + size, words.ends))
+
+
 def runs(first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Where runs of `size` neighbours within one text start in a flat array, and each text's first run."""
     counts = np.maximum(np.diff(first) - size + 1, 0)
