@@ -12,6 +12,8 @@ Groups of copies can be very large, so pairs are never listed within a group:
 * equal sets become one text before anything else;
 * grams that no other candidate has limit how similar a text can be to any
   other; most loose variants drop out by that bound alone;
+* a bit per bin of grams, set if the bin holds an odd number of them, shows how
+  many grams two texts must differ in at least;
 * every text is first confirmed against the most central text of its buckets;
 * only texts that are still apart after that are compared with each other.
 """
@@ -26,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelstar.llm.saved import saved, small
-from funnelstar.llm.words import BLANK_SEPARATED, FACTOR, Words, blocks, find_words, list_of, mix, runs
+from funnelstar.llm.words import BLANK_SEPARATED, FACTOR, Words, blocks, find_words, identified, list_of, mix, runs
 
 SHINGLE = 5
 SIMILAR_PERCENT = 85
@@ -34,12 +36,13 @@ HASHES = 128
 BANDS, BAND_ROWS = 25, 5
 #: Five standard deviations of the estimate below the wanted similarity.
 ESTIMATE_MARGIN = 0.19
+PARITY_BITS = 1024
 
 _numbers = mix(np.arange(1, 2 * HASHES + 1, dtype=np.uint64) * np.uint64(FACTOR))
 FLIPS = _numbers[:HASHES].astype(np.uint32)
 FACTORS = _numbers[HASHES:].astype(np.uint32) | np.uint32(1)
 
-SKETCH = "id long, n_shingles long, set_id long, bits array<long>, buckets array<long>"
+SKETCH = "id long, version long, n_shingles long, set_id long, bits array<long>, buckets array<long>"
 
 
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -97,20 +100,25 @@ def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, keys = packed_bits(lowest), bucket_keys(lowest)
         yield pa.RecordBatch.from_arrays(
             [
-                block.column("id"), pa.array(sizes), pa.array(set_ids(sets).view(np.int64)),
+                block.column("id"), block.column("version"), pa.array(sizes), pa.array(set_ids(sets).view(np.int64)),
                 list_of(bits.ravel(), filled * bits.shape[1]), list_of(keys.ravel(), filled * BANDS),
             ],
-            ["id", "n_shingles", "set_id", "bits", "buckets"],
+            ["id", "version", "n_shingles", "set_id", "bits", "buckets"],
         )
 
 
+def parities(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set the parity of the number of its grams in each of PARITY_BITS bins, packed."""
+    bins = [np.bincount((s >> np.uint64(32)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS) & 1 for s in sets]
+    return np.packbits(np.array(bins, np.uint8), axis=1).view(np.int64)
+
+
 def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
         sets = distinct_shingles(block)
         values = list_of(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
-        yield pa.RecordBatch.from_arrays(
-            [block.column("id"), pa.array(set_ids(sets).view(np.int64)), values], ["id", "set_id", "shingles"]
-        )
+        parity = list_of(parities(sets).ravel(), np.arange(len(sets) + 1) * (PARITY_BITS // 64))
+        yield pa.RecordBatch.from_arrays([pa.array(set_ids(sets).view(np.int64)), parity, values], ["set_id", "parity", "shingles"])
 
 
 def estimated_similarity(bits: Column, other: Column) -> Column:
@@ -124,8 +132,12 @@ def estimated_similarity(bits: Column, other: Column) -> Column:
 
 def may_be_similar(a: str, b: str) -> Column:
     """Keep a pair of texts unless the shared grams cannot suffice or the estimate is far too low."""
-    shared = F.least(f"{a}.solid", f"{b}.solid")
-    enough = 100 * shared >= SIMILAR_PERCENT * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles") - shared)
+    different = F.lit(0)
+    for i in range(PARITY_BITS // 64):
+        different += F.bit_count(F.get(f"{a}.parity", F.lit(i)).bitwiseXOR(F.get(f"{b}.parity", F.lit(i))))
+    grams = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    shared = F.least(f"{a}.solid", f"{b}.solid", ((grams - different) / 2).cast("long"))
+    enough = 100 * shared >= SIMILAR_PERCENT * (grams - shared)
     return enough & (estimated_similarity(F.col(f"{a}.bits"), F.col(f"{b}.bits")) >= SIMILAR_PERCENT / 100 - ESTIMATE_MARGIN)
 
 
@@ -177,8 +189,8 @@ def candidates(texts: DataFrame, sketched: DataFrame) -> tuple[DataFrame, DataFr
         "candidates",
     )
     sources = texts.join(small(wanted.select(F.col("node").alias("id")).distinct()), "id", "left_semi")
-    sets = sources.mapInArrow(full_sets, "id long, set_id long, shingles array<long>").dropDuplicates(["set_id"])
-    return members, saved(wanted.join(sets.select("set_id", "shingles"), "set_id"), "candidate-sets")
+    sets = sources.mapInArrow(full_sets, "set_id long, parity array<long>, shingles array<long>").dropDuplicates(["set_id"])
+    return members, saved(wanted.join(sets, "set_id"), "candidate-sets")
 
 
 def solid_texts(sets: DataFrame) -> DataFrame:
@@ -190,7 +202,7 @@ def solid_texts(sets: DataFrame) -> DataFrame:
     )
     solid = F.col("n_shingles") - F.coalesce("rare", F.lit(0))
     return (
-        sets.select("node", "n_shingles", "bits").join(rare, "node", "left").withColumn("solid", solid).drop("rare")
+        sets.select("node", "n_shingles", "bits", "parity").join(rare, "node", "left").withColumn("solid", solid).drop("rare")
         .where(100 * F.col("solid") >= SIMILAR_PERCENT * F.col("n_shingles"))
     )
 
@@ -199,7 +211,7 @@ def similar_links(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Confirmed pairs (a, b) that connect every group of similar texts."""
     solid = saved(solid_texts(sets), "solid-texts")
     inside = saved(members.join(solid, "node"), "solid-members")
-    text = F.struct("node", "n_shingles", "solid", "bits")
+    text = F.struct("node", "n_shingles", "solid", "bits", "parity")
     rank = F.struct((-F.col("solid") / F.col("n_shingles")).alias("looseness"), text.alias("text"))
     central = inside.groupBy("bucket").agg(F.min(rank)["text"].alias("centre"))
     closest = F.struct(
@@ -228,22 +240,22 @@ def similar_links(members: DataFrame, sets: DataFrame) -> DataFrame:
     return links.union(confirmed(rest, sets))
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: id, n_shingles, component_id and kept.
+def near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """One row per document: id, version (a hash of the text), n_shingles, component_id and kept.
 
     component_id is the smallest id that can be reached over similar documents,
     the document's own included; the document with that id is kept. Null and
     empty texts are similar to nothing. Rows that repeat an id count as one
     document with several texts. Rows without an id are kept and have no component.
     """
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    texts = identified(docs, key)
     sketched = saved(texts.mapInArrow(sketches, SKETCH), "sketches")
     members, sets = candidates(texts, sketched)
     groups = components(similar_links(members, sets))
     same = sketched.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("node"))
-    found = sketched.select("id", "n_shingles", "set_id").join(same, "set_id", "left").join(groups, "node", "left")
+    found = sketched.select("id", "version", "n_shingles", "set_id").join(same, "set_id", "left").join(groups, "node", "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node", "id")).otherwise(F.col("id"))
-    return found.select("id", "n_shingles", F.when(F.col("id").isNotNull(), component).alias("component_id")).withColumn(
+    return found.select("id", "version", "n_shingles", F.when(F.col("id").isNotNull(), component).alias("component_id")).withColumn(
         "kept", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True))
     )
 
@@ -251,4 +263,4 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near-duplicates of every document, and whether the document stands for its group."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    return near_duplicates(docs).withColumnRenamed("id", "doc_id")
+    return near_duplicates(docs).withColumnRenamed("id", "doc_id").drop("version")

@@ -23,3 +23,10 @@ def saved(table: DataFrame, name: str) -> DataFrame:
 def small(table: DataFrame) -> DataFrame:
     """Hint a broadcast if a saved table of narrow rows is short enough; else leave the join to Spark."""
     return F.broadcast(table) if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else table
+
+
+def without(docs: DataFrame, rejected: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents but for those listed in `rejected` by id and version (a hash of the text)."""
+    listed = saved(rejected.select(F.col("id").alias("__id"), F.col("version").alias("__version")).distinct(), "rejected")
+    same = F.col(key).cast("long").eqNullSafe(F.col("__id")) & (F.xxhash64(text) == F.col("__version"))
+    return docs.join(small(listed), same, "left_anti")
