@@ -138,6 +138,12 @@ def fit(docs: DataFrame, labels: DataFrame, grades: int = GRADES) -> Model:
     return descend(text, place, value, np.minimum(y, grades - 1), known, grades)
 
 
+def fit_labels(docs: DataFrame, labels: DataFrame) -> Model:
+    """Fit to documents (doc_id, text) and labels (doc_id, toxic)."""
+    grades = labels.select(F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("grade"))
+    return fit(docs.select(F.col("doc_id").alias("id"), "text"), grades)
+
+
 def descend(text: np.ndarray, place: np.ndarray, value: np.ndarray, y: np.ndarray, known: np.ndarray, grades: int) -> Model:
     """Minimise the ordinal log loss by gradient steps of adaptive size."""
     n = len(known)
@@ -158,27 +164,31 @@ def descend(text: np.ndarray, place: np.ndarray, value: np.ndarray, y: np.ndarra
     return Model(known, state[:n], state[n:])
 
 
-def severity(docs: DataFrame, model: Model, columns: str = "id long") -> DataFrame:
-    """Add severity (expected grade), grade (most likely) and toxic to the named columns of each text.
+def add_severity(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
+    """Add severity (expected grade), grade (most likely) and toxic; columns of these names are replaced.
 
     Null and empty texts have no features and count as clean.
     """
-    names = [c.split()[0] for c in columns.split(", ")]
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            text, place, counts = marked(block, model.features)
-            above = model.above(np.bincount(text, np.log1p(counts) * model.weights[place], block.num_rows))
-            edge = np.ones((block.num_rows, 1))
-            grade = np.argmax(np.hstack([edge, above]) - np.hstack([above, 0 * edge]), axis=1)
-            results = [pa.array(above.sum(axis=1)), pa.array(grade.astype(np.int32)), pa.array(above[:, 0] >= 0.5)]
-            yield pa.RecordBatch.from_arrays([*map(block.column, names), *results], [*names, "severity", "grade", "toxic"])
+    def score(block: pa.RecordBatch) -> pa.StructArray:
+        text, place, counts = marked(block, model.features)
+        above = model.above(np.bincount(text, np.log1p(counts) * model.weights[place], block.num_rows))
+        edge = np.ones((block.num_rows, 1))
+        grade = np.argmax(np.hstack([edge, above]) - np.hstack([above, 0 * edge]), axis=1)
+        return pa.StructArray.from_arrays(
+            [pa.array(above.sum(axis=1)), pa.array(grade.astype(np.int32)), pa.array(above[:, 0] >= 0.5)], ["severity", "grade", "toxic"]
+        )
+
+    @F.arrow_udf("struct<severity:double,grade:int,toxic:boolean>")
+    def scored(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([score(block) for block in blocks([pa.RecordBatch.from_arrays([texts], ["text"])])])
 
-    return docs.select(*names, "text").mapInArrow(score, f"{columns}, severity double, grade int, toxic boolean")
+    names = ("severity", "grade", "toxic")
+    judged = docs.withColumn("__judged", scored(F.col(text)))
+    return judged.withColumns({name: F.col(f"__judged.{name}") for name in names}).drop("__judged")
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxic severity of every document, learnt from the labelled ones."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select(F.col("doc_id").alias("id"), "text")
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select(F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("grade"))
-    return severity(docs, fit(docs, labels)).withColumnRenamed("id", "doc_id")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    return add_severity(docs, fit_labels(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))).drop("text")
