@@ -78,7 +78,7 @@ def minima(sets: list[np.ndarray]) -> np.ndarray:
 
 def packed_bits(lowest: np.ndarray) -> np.ndarray:
     """Two bits of each minimum, 32 minima to a 64-bit number."""
-    two = (mix(lowest.astype(np.uint64)) & np.uint64(3)).reshape(len(lowest), -1, 32)
+    two = (mix(lowest.astype(np.uint64)) & np.uint64(3)).reshape(len(lowest), HASHES // 32, 32)
     return np.bitwise_or.reduce(two << (np.arange(32, dtype=np.uint64) * np.uint64(2)), axis=2)
 
 

@@ -70,7 +70,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
     known = labels.where("id is not null and grade is not null")
     picked = [known.where(side).orderBy(F.xxhash64("id"), "id").limit(rows) for side in ("grade = 0", "grade > 0")]
     chosen = saved(picked[0].union(picked[1]), "labels")
-    return saved(docs.join(small(chosen), "id").select("text", "grade"), "labelled-texts")
+    return saved(docs.select("id", "text").join(small(chosen), "id").select("text", "grade"), "labelled-texts")
 
 
 def marking_features(sample: DataFrame) -> np.ndarray:
