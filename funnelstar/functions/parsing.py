@@ -10,10 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted time forms: ISO 'YYYY-MM-DD HH:MM:SS' with an optional fraction, and
-# the platform export form 'MM/DD/YYYY HH:MM:SS AM|PM'.
-ISO_TIME = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$"
-US_TIME = "^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} (AM|PM)$"
-COUNT_TEXT = r"^[+-]?\d+$"
+# the platform export form 'MM/DD/YYYY HH:MM:SS AM|PM'. They end with \z, as $ would also
+# match before a final line break.
+ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?\z"
+US_TIME = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} (AM|PM)\z"
+COUNT_TEXT = r"^[+-]?\d+\z"
 
 # Typing of both time forms as one SQL expression over the text column <text>.
 # One regular expression checks the layout; the fields then sit at fixed
@@ -22,7 +23,7 @@ COUNT_TEXT = r"^[+-]?\d+$"
 # values (month 13, 30 February, hour 24).
 TIME_SQL = f"""
 CASE
-  WHEN <text> RLIKE '{ISO_TIME}' AND try_cast(substring(<text>, 18, 2) AS INT) < 60 THEN
+  WHEN <text> RLIKE r'{ISO_TIME}' AND try_cast(substring(<text>, 18, 2) AS INT) < 60 THEN
     try_make_timestamp_ntz(
       try_cast(substring(<text>, 1, 4) AS INT), try_cast(substring(<text>, 6, 2) AS INT),
       try_cast(substring(<text>, 9, 2) AS INT), try_cast(substring(<text>, 12, 2) AS INT),
@@ -30,7 +31,7 @@ CASE
       try_cast(concat(substring(<text>, 18, 2), '.',
                       CASE WHEN substring(<text>, 21, 6) = '' THEN '0' ELSE substring(<text>, 21, 6) END)
                AS DECIMAL(16, 6)))
-  WHEN <text> RLIKE '{US_TIME}' AND try_cast(substring(<text>, 18, 2) AS INT) < 60
+  WHEN <text> RLIKE r'{US_TIME}' AND try_cast(substring(<text>, 18, 2) AS INT) < 60
        AND try_cast(substring(<text>, 12, 2) AS INT) BETWEEN 1 AND 12 THEN
     try_make_timestamp_ntz(
       try_cast(substring(<text>, 7, 4) AS INT), try_cast(substring(<text>, 1, 2) AS INT),

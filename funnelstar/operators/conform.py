@@ -53,6 +53,12 @@ def latest_per_key(df: DataFrame, key: str = KEY, order: tuple[str, ...] = ("loa
     return best.select(*[F.col(f"_best.{c}").alias(c) for c in df.columns])
 
 
+def has_repeated_keys(df: DataFrame, key: str = KEY) -> bool:
+    """Whether any non-null key has more than one line."""
+    lines = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("lines"))
+    return not lines.where("lines > 1").isEmpty()
+
+
 def dedupe_latest(df: DataFrame, key: str = KEY) -> DataFrame:
     """Keep the newest line per key (latest load time, then greatest file name and values)."""
     return latest_per_key(df, key)
@@ -93,8 +99,12 @@ def _events(df: DataFrame, event_type: str, detail: Column | None, time_col: str
 
 
 def bounced_keys(accepted_bounces: DataFrame) -> DataFrame:
-    """Distinct non-null keys with any accepted bounce."""
-    return accepted_bounces.where(F.col(KEY).isNotNull()).select(KEY).distinct()
+    """Non-null keys with any accepted bounce, repeats included.
+
+    An anti join needs no distinct keys, and without that step adaptive
+    execution can split a key that holds a large share of the sends.
+    """
+    return accepted_bounces.where(F.col(KEY).isNotNull()).select(KEY)
 
 
 def reached_sends(accepted_sends: DataFrame, accepted_bounces: DataFrame) -> DataFrame:

@@ -111,8 +111,13 @@ def account_counts(accounts: DataFrame | None) -> DataFrame | None:
     return accounts.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.count(F.lit(1)).alias("a_n"))
 
 
-def roster_profile(inputs: FunnelInputs, bu_brand_dim: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Per roster key (the null key is one group): line counts by gate outcome."""
+def roster_profile(inputs: FunnelInputs, bu_brand_dim: DataFrame, spec: FunnelSpec = DEFAULT_SPEC,
+                   with_lists: bool = True) -> DataFrame:
+    """Per roster key (the null key is one group): line counts by gate outcome.
+
+    The list memberships matter from the send-ready gate on; earlier gates can
+    leave them out, and their counts are then 0.
+    """
     rules = spec.rules
     flag = F.col("do_not_contact_flag")
     if isinstance(inputs.roster.schema["do_not_contact_flag"].dataType, T.BooleanType):
@@ -135,24 +140,29 @@ def roster_profile(inputs: FunnelInputs, bu_brand_dim: DataFrame, spec: FunnelSp
         count_where(~F.col("hcp_tier").eqNullSafe(rules.blocked_tier)).alias("r_tier"),
         count_where(F.col("bu_brand_key") == -1).alias("r_bb_unknown"),
     )
-    lists = (inputs.lists.where(F.col(KEY).isNotNull()).groupBy(KEY)
-             .agg(F.count(F.lit(1)).alias("l_n"),
-                  count_where(F.col("list_status").eqNullSafe(rules.held_status)).alias("l_held")))
     accounts = account_counts(inputs.accounts)
     if accounts is None:
         by_key = by_key.withColumn("a_n", F.lit(0).cast("long"))
     else:
         by_key = by_key.join(accounts, KEY, "left")
-    by_key = by_key.join(lists, KEY, "left")
     zero = F.lit(0).cast("long")
+    if with_lists:
+        lists = (inputs.lists.where(F.col(KEY).isNotNull()).groupBy(KEY)
+                 .agg(F.count(F.lit(1)).alias("l_n"),
+                      count_where(F.col("list_status").eqNullSafe(rules.held_status)).alias("l_held")))
+        by_key = by_key.join(lists, KEY, "left")
+    else:
+        by_key = by_key.select("*", zero.alias("l_n"), zero.alias("l_held"))
     return by_key.select(*[F.coalesce(F.col(c), zero).alias(c) if c in ("a_n", "l_n", "l_held") else c
                            for c in by_key.columns])
 
 
-def event_profile(inputs: FunnelInputs) -> DataFrame:
-    """Per key (the null key is one group): accepted send, bounce, open, click and unsubscribe lines."""
-    kinds = [(inputs.sends, "s"), (inputs.bounces, "b"), (inputs.opens, "o"), (inputs.clicks, "c"),
-             (inputs.unsubs, "u")]
+EVENT_INPUTS = {"s": "sends", "b": "bounces", "o": "opens", "c": "clicks", "u": "unsubs"}
+
+
+def event_profile(inputs: FunnelInputs, only: str = "sbocu") -> DataFrame:
+    """Per key (the null key is one group): accepted send, bounce, open, click and unsubscribe lines, or some of these."""
+    kinds = [(getattr(inputs, EVENT_INPUTS[kind]), kind) for kind in only]
     union = None
     for df, kind in kinds:
         part = df.select(KEY, F.lit(kind).alias("_kind"))
@@ -242,12 +252,12 @@ KEY_ROWS = (
 )
 
 
-def key_rows() -> Column:
-    """A generator of the :data:`KEY_ROWS` of one profile row, as one SQL expression."""
+def key_rows(checkpoints: range = range(1, 10)) -> Column:
+    """A generator of the :data:`KEY_ROWS` of one profile row at these checkpoints, as one SQL expression."""
     structs = ", ".join(
         f"named_struct('checkpoint_key', CAST({cp} AS BIGINT), 'reason_key', CAST({reason} AS BIGINT), "
         f"'event_status', '{status}', 'copies', CAST({copies} AS BIGINT))"
-        for cp, reason, status, copies in KEY_ROWS)
+        for cp, reason, status, copies in KEY_ROWS if cp in checkpoints)
     return F.expr(f"inline(array({structs}))")
 
 
@@ -257,18 +267,43 @@ def weighted_checkpoint_rows(inputs: FunnelInputs, bu_brand_dim: DataFrame,
     prof = key_profile(inputs, bu_brand_dim, spec)
     base = (prof.select(KEY, *STAR_WEIGHTS, key_rows())
             .where(F.col("copies") > 0))
-    # Gate 6 rows need only the roster-side counts, so the event feeds are
-    # aggregated once, for the base rows, and never for this branch.
+    return base.unionByName(journey_rows(inputs, bu_brand_dim, spec))
+
+
+def gate_rows(inputs: FunnelInputs, bu_brand_dim: DataFrame, spec: FunnelSpec = DEFAULT_SPEC,
+              checkpoints: range = range(1, 6)) -> DataFrame:
+    """Weighted rows of the gates alone, from roster, accounts and, for the last gate, lists."""
+    profile = gate_counts(roster_profile(inputs, bu_brand_dim, spec, with_lists=5 in checkpoints))
+    return profile.select(KEY, *STAR_WEIGHTS, key_rows(checkpoints)).where(F.col("copies") > 0)
+
+
+#: Events that the checkpoints after the journey are computed from.
+CHECKPOINT_EVENTS = {7: "s", 8: "sb", 9: "ocu"}
+
+
+def rows_of_checkpoint(inputs: FunnelInputs, bu_brand_dim: DataFrame, checkpoint: int,
+                       spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Weighted rows of one checkpoint, reading only the feeds it depends on."""
+    here = range(checkpoint, checkpoint + 1)
+    if checkpoint in CHECKPOINT_EVENTS:
+        events = event_profile(inputs, CHECKPOINT_EVENTS[checkpoint])
+        return events.select(KEY, key_rows(here)).where(F.col("copies") > 0)
+    if checkpoint == 6:
+        return journey_rows(inputs, bu_brand_dim, spec)
+    return gate_rows(inputs, bu_brand_dim, spec, here)
+
+
+def journey_rows(inputs: FunnelInputs, bu_brand_dim: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Weighted rows of checkpoint 6: the journey lines of keys that passed the send-ready gate."""
     passed_lists = gate_counts(roster_profile(inputs, bu_brand_dim, spec)).where(F.col("p5") > 0)
     journeys = (inputs.journeys.where(F.col(KEY).isNotNull())
                 .groupBy(KEY, F.col("journey_status").alias("event_status"))
                 .agg(F.count(F.lit(1)).alias("j_n")))
-    at_journey = (passed_lists.select(KEY, "p5", *STAR_WEIGHTS)
-                  .join(journeys, KEY)
-                  .select(KEY, *STAR_WEIGHTS, F.lit(6).cast("long").alias("checkpoint_key"),
-                          F.lit(-1).cast("long").alias("reason_key"), "event_status",
-                          (F.col("p5") * F.col("j_n")).alias("copies")))
-    return base.unionByName(at_journey)
+    return (passed_lists.select(KEY, "p5", *STAR_WEIGHTS)
+            .join(journeys, KEY)
+            .select(KEY, *STAR_WEIGHTS, F.lit(6).cast("long").alias("checkpoint_key"),
+                    F.lit(-1).cast("long").alias("reason_key"), "event_status",
+                    (F.col("p5") * F.col("j_n")).alias("copies")))
 
 
 def outcome_flags(status: Column) -> list[Column]:
@@ -311,9 +346,9 @@ def checkpoint_rows_from(weighted: DataFrame) -> DataFrame:
     return rows.select(*ROW_COLUMNS, *outcome_flags(F.col("event_status")))
 
 
-def checkpoint_rows_at(weighted: DataFrame, checkpoint: int) -> DataFrame:
-    """Literal rows of one checkpoint."""
-    return expand(weighted.where(F.col("checkpoint_key") == checkpoint).select(*WEIGHTED)).select(*ROW_COLUMNS)
+def plain_rows(weighted: DataFrame) -> DataFrame:
+    """Literal checkpoint rows without flags."""
+    return expand(weighted.select(*WEIGHTED)).select(*ROW_COLUMNS)
 
 
 def grain_violations(weighted: DataFrame) -> DataFrame:

@@ -140,16 +140,14 @@ def exclusion_cross_check(stars: DataFrame, activity: DataFrame) -> DataFrame:
         F.coalesce(recomputed_count == F.col("reported"), F.lit(False)).alias("matches"))
 
 
-def layer_row_counts(roster: DataFrame, conformed_rows: DataFrame, dim_rows: DataFrame) -> DataFrame:
-    """Subscriber rows in the raw, conformed and dimension layers (without the unknown member), one row."""
-    names = ("bronze_row_count", "silver_row_count", "gold_row_count")
+def layer_row_counts(gates: DataFrame) -> DataFrame:
+    """Subscriber rows in the raw, conformed and dimension layers (without the unknown member), one row.
 
-    def tagged(df, i):
-        return df.select(*[F.lit(1 if j == i else 0).cast("long").alias(n) for j, n in enumerate(names)])
-
-    stacked = reduce(DataFrame.unionByName, [
-        tagged(roster, 0), tagged(conformed_rows, 1), tagged(dim_rows.where(F.col("subscriber_sk") != -1), 2)])
-    return stacked.agg(*[F.coalesce(F.sum(n), F.lit(0).cast("long")).alias(n) for n in names])
+    Takes the per-key gate counts: a key's conformed rows are its roster lines
+    times its account lines, and the dimension holds one row for each of them.
+    """
+    layers = {"bronze_row_count": "r_n", "silver_row_count": "conformed", "gold_row_count": "conformed"}
+    return gates.agg(*[F.coalesce(F.sum(n), F.lit(0).cast("long")).alias(layer) for layer, n in layers.items()])
 
 
 def view_usage(query_log: DataFrame, as_of=DEFAULT_AS_OF, days: int = QUIET_DAYS, n: int = 200) -> DataFrame:

@@ -64,11 +64,21 @@ class FunnelPlan:
     def stars(self) -> DataFrame:
         return star.star_counts(self.weighted)
 
+    @cached_property
+    def gate_profile(self) -> DataFrame:
+        """Per roster key the rows passing each gate before the lists; reads roster and accounts only."""
+        return funnel.gate_counts(funnel.roster_profile(self.inputs, self.dim_bu_brand, self.spec, with_lists=False))
+
+    @cached_property
+    def gate_stars(self) -> DataFrame:
+        """Report input for the gates alone; reads no event feed."""
+        return star.star_counts(funnel.gate_rows(self.inputs, self.dim_bu_brand, self.spec))
+
     def checkpoint_rows(self) -> DataFrame:
         return funnel.checkpoint_rows_from(self.weighted)
 
     def checkpoint_rows_at(self, checkpoint: int) -> DataFrame:
-        return funnel.checkpoint_rows_at(self.weighted, checkpoint)
+        return funnel.plain_rows(funnel.rows_of_checkpoint(self.inputs, self.dim_bu_brand, checkpoint, self.spec))
 
     def fact_checkpoint(self, dim_subscriber: DataFrame | None = None) -> DataFrame:
         dim = self.dim_subscriber if dim_subscriber is None else dim_subscriber

@@ -52,10 +52,29 @@ def load_bronze(store: TableStore, feeds: FeedSet, batch_key: str | None = None)
     fresh = new_files(store, feeds)
     tables = {FEEDS[name].raw_table: fresh.raw(name) for name in FEEDS}
     tables[AUDIT] = bronze.load_audit(fresh)
-    store.append(BRONZE, batch_key or new_version(), tables)
+    key = batch_key or new_version()
+    if not store.append(BRONZE, key, tables) and tables[AUDIT].limit(1).count():
+        # The batch was committed before, but more of its files have landed since.
+        store.append(BRONZE, f"{key}-{new_version()}", tables)
     return store.read_appended(BRONZE, AUDIT)
 
 
+def load_feed(store: TableStore, feeds: FeedSet, name: str) -> DataFrame:
+    """Append one feed's not-yet-loaded files to its raw table; returns the raw table."""
+    lines, spec, audit = feeds.lines(name), FEEDS[name], store.read_appended(BRONZE, AUDIT)
+    if audit is not None:
+        seen = audit.where(F.col("target_table") == spec.raw_table).select("source_file")
+        lines = lines.join(seen, "source_file", "left_anti")
+    store.append(BRONZE, new_version(), {spec.raw_table: bronze.raw_table(lines, spec), AUDIT: bronze.feed_audit(lines, spec)})
+    return raw(store, name)
+
+
+def write_quarantine(store: TableStore, feeds: FeedSet) -> DataFrame:
+    """Write the list of rejected files and return it."""
+    store.publish("quarantine", {"rejected_files": bronze.rejected_files(feeds)})
+    return store.read("quarantine", "rejected_files")
+
+
 def raw(store: TableStore, feed: str) -> DataFrame:
     table = store.read_appended(BRONZE, FEEDS[feed].raw_table)
     if table is None:
@@ -151,7 +170,11 @@ def run_health_checks(store: TableStore, history: DataFrame, as_of: dt.datetime)
     lag = health.refresh_lag_health(history, as_of)
     sla = reports.quality_sla(stored_reconciliation(store))
     cross = health.exclusion_cross_check(stars_from_fact(fact), store.read(SILVER, "automation_activity_log"))
-    rows = health.health_check_suite(freshness, lag, sla, cross)
+    return write_health_checks(store, health.health_check_suite(freshness, lag, sla, cross), as_of)
+
+
+def write_health_checks(store: TableStore, rows: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Write the status rows of a health run with its time and return them."""
     store.publish("health", {"health_checks": rows.withColumn("as_of", ntz_literal(as_of))})
     return store.read("health", "health_checks").select("check_name", "subject", "status")
 

@@ -39,6 +39,16 @@ def new_version() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to the session's shared folder and read it back.
+
+    Its lineage ends there, and the planner knows its real size in later joins.
+    """
+    path = f"{checkpoint_dir(table.sparkSession).rstrip('/')}/{name}-{new_version()}"
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -91,15 +101,15 @@ class TableStore:
         self._commit(layer, batch_key, version, list(tables))
         return True
 
-    def _visible_versions(self, layer: str, name: str) -> list[str]:
+    def visible_versions(self, layer: str, name: str) -> list[str]:
         """Committed versions holding rows of an appended table, minus those a rewrite superseded."""
         holding = [c for c in self.commits(layer) if name in c.tables.split(",")]
         superseded = {v for c in holding if c.replaces for v in c.replaces.split(",")}
         return [c.version for c in holding if c.version not in superseded]
 
-    def read_appended(self, layer: str, name: str, schema=None) -> DataFrame | None:
-        """All committed batches of an appended table."""
-        paths = [f"{self.root}/{layer}/{name}/{v}" for v in self._visible_versions(layer, name)]
+    def read_appended(self, layer: str, name: str, schema=None, besides: set[str] = frozenset()) -> DataFrame | None:
+        """All committed batches of an appended table, but for the versions named in ``besides``."""
+        paths = [f"{self.root}/{layer}/{name}/{v}" for v in self.visible_versions(layer, name) if v not in besides]
         if not paths:
             return None
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
@@ -112,7 +122,7 @@ class TableStore:
         the commit, so only they are superseded. Returns the table as readers
         now see it.
         """
-        versions = self._visible_versions(layer, name)
+        versions = self.visible_versions(layer, name)
         if not versions:
             raise RuntimeError(f"no committed rows of {layer}/{name} to rewrite")
         current = self.spark.read.parquet(*[f"{self.root}/{layer}/{name}/{v}" for v in versions])

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelstar.operators import conform, funnel, governance, health, reports, star
+from funnelstar.operators import conform, funnel, governance, health, insights, reports, star
 from funnelstar.operators.conform import KEY
 from funnelstar.plans import jobs
 from funnelstar.plans.funnel_plan import FunnelPlan
@@ -34,10 +34,10 @@ def _plan(spark: SparkSession, base_dir: str, **kw) -> FunnelPlan:
 # Bronze -----------------------------------------------------------------------------------
 
 def _load(feed: str):
-    def load(spark: SparkSession, base_dir: str) -> DataFrame:
-        return _feeds(spark, base_dir).raw(feed)
+    def load(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+        return jobs.load_feed(_store(spark, store_root), _feeds(spark, base_dir), feed)
     load.__name__ = f"load_{feed}"
-    load.__doc__ = f"Typed raw table of the {feed} feed: lines of accepted files only."
+    load.__doc__ = f"Append the {feed} feed's new accepted files to its typed raw table; returns that table."
     return load
 
 
@@ -58,9 +58,9 @@ def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return bronze.load_audit(_feeds(spark, base_dir))
 
 
-def rejected_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Delivered files rejected for an invalid typed value, with bad and total line counts."""
-    return bronze.rejected_files(_feeds(spark, base_dir))
+def rejected_files(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Write and return the list of delivered files rejected for an invalid typed value, with line counts."""
+    return jobs.write_quarantine(_store(spark, store_root), _feeds(spark, base_dir))
 
 
 # Silver -----------------------------------------------------------------------------------
@@ -176,8 +176,10 @@ def funnel_by_stage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def funnel_by_stage_deduped(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The funnel built from the newest roster and account line per key."""
-    return _plan(spark, base_dir, newest_subscriber_lines=True).funnel_by_stage()
+    """The funnel built from the newest roster and account line per key; keys are checked for repeats first."""
+    feeds = _feeds(spark, base_dir)
+    repeated = any(conform.has_repeated_keys(feeds.lines(name)) for name in ("hcp_roster", "email_accounts"))
+    return FunnelPlan(spark, feeds, newest_subscriber_lines=repeated).funnel_by_stage()
 
 
 def loss_by_reason(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -253,6 +255,48 @@ def quality_sla(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.quality_sla(_plan(spark, base_dir).reconciliation)
 
 
+# Questions the funnel raises ------------------------------------------------------------
+
+def loss_by_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exclusions at the send-ready gate per suppression list and status reason."""
+    p = _plan(spark, base_dir)
+    return insights.loss_by_list(p.inputs, p.dim_bu_brand, p.spec)
+
+
+def journey_status_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Journey entries per journey version and status."""
+    return insights.journey_status_mix(_feeds(spark, base_dir).raw("journey_entries"))
+
+
+def engagement_by_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Opens, clicks and unsubscribes of each send job against the emails it sent."""
+    feeds = _feeds(spark, base_dir)
+    return insights.engagement_by_job(*[feeds.raw(name) for name in ("send_log", "open_log", "click_log", "unsub_log")])
+
+
+def deliverability_by_domain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which mail domains bounce, how hard, and how many subscribers that loses."""
+    feeds = _feeds(spark, base_dir)
+    return insights.deliverability_by_domain(feeds.lines("email_accounts"), feeds.raw("send_log"), feeds.raw("bounce_log"))
+
+
+def subscriber_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each provider got, where it was first lost, why, and which team owns the loss."""
+    p = _plan(spark, base_dir)
+    return insights.subscriber_outcome(p.weighted, p.dim_checkpoint, p.dim_reason)
+
+
+def roster_history(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Write and return every version of a provider's roster line with its period of validity.
+
+    Made from the stored raw roster, so NPIs that a retention pass erased there stay erased in every version.
+    """
+    store = _store(spark, store_root)
+    history = insights.roster_history(jobs.load_feed(store, _feeds(spark, base_dir), "hcp_roster"))
+    store.publish("history", {"roster_history": history})
+    return store.read("history", "roster_history")
+
+
 # Governance -------------------------------------------------------------------------------
 
 def mask_npi(spark: SparkSession, base_dir: str, role: str = "DATA_ANALYST") -> DataFrame:
@@ -283,10 +327,13 @@ def policy_coverage(spark: SparkSession, base_dir: str, bindings=governance.DEFA
     return governance.policy_coverage(spark, bindings, required)
 
 
-def monthly_anonymization(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The next roster version: NPI replaced where the key has an Unsubscribed account line."""
-    feeds = _feeds(spark, base_dir)
-    return governance.anonymize_unsubscribed(feeds.lines("hcp_roster"), feeds.lines("email_accounts"))
+def monthly_anonymization(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Write the next roster version, NPI replaced where the key has an Unsubscribed account line, and return it."""
+    store, feeds = _store(spark, store_root), _feeds(spark, base_dir)
+    jobs.load_feed(store, feeds, "hcp_roster")
+    jobs.load_feed(store, feeds, "email_accounts")
+    return jobs.anonymize_bronze_roster(store).withColumnsRenamed(
+        {"source_file_name": "source_file", "load_timestamp": "load_ts"})
 
 
 # Health -----------------------------------------------------------------------------------
@@ -319,13 +366,12 @@ def exclusion_cross_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recomputed gate exclusions against the platform's latest reported counts."""
     p = _plan(spark, base_dir)
     activity = conform.conform_activity_log(p.feeds.raw("automation_runs"))
-    return health.exclusion_cross_check(p.stars, activity)
+    return health.exclusion_cross_check(p.gate_stars, activity)
 
 
 def layer_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Subscriber rows in raw, conformed and dimension layers."""
-    p = _plan(spark, base_dir)
-    return health.layer_row_counts(p.inputs.roster, p.subscriber, p.dim_subscriber)
+    return health.layer_row_counts(_plan(spark, base_dir).gate_profile)
 
 
 def view_usage(spark: SparkSession, base_dir: str, as_of: dt.datetime = health.DEFAULT_AS_OF) -> DataFrame:
@@ -350,10 +396,11 @@ def quality_checks(spark: SparkSession, base_dir: str, as_of: dt.datetime = heal
     return p, freshness, lag, sla, cross
 
 
-def health_check_suite(spark: SparkSession, base_dir: str, as_of: dt.datetime = health.DEFAULT_AS_OF) -> DataFrame:
-    """One status row per subject of freshness, refresh lag, quality SLA and exclusion cross-check."""
+def health_check_suite(spark: SparkSession, base_dir: str, as_of: dt.datetime = health.DEFAULT_AS_OF,
+                       store_root: str | None = None) -> DataFrame:
+    """Write and return one status row per subject of freshness, refresh lag, quality SLA and exclusion cross-check."""
     _, freshness, lag, sla, cross = quality_checks(spark, base_dir, as_of)
-    return health.health_check_suite(freshness, lag, sla, cross)
+    return jobs.write_health_checks(_store(spark, store_root), health.health_check_suite(freshness, lag, sla, cross), as_of)
 
 
 def contract_compliance_report(spark: SparkSession, base_dir: str) -> DataFrame:

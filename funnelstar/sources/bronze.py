@@ -2,9 +2,9 @@
 
 A delivered file is accepted only when every typed field of every line types
 cleanly (or is blank); one bad value rejects its whole file while other files
-still load. The per-file verdict is a map-side aggregate (one row per file),
-joined back to the lines; adaptive execution broadcasts it at run time when
-it is small and splits a very large file's lines across tasks otherwise.
+still load. The names of rejected files are stored once per feed before the
+lines are filtered by them. The planner then knows how few they are, broadcasts
+them, and the feed itself is never shuffled by file.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from funnelstar.functions.aggregates import count_where
 from funnelstar.functions.parsing import is_invalid, parse_count, parse_time
+from funnelstar.plans.store import stored
 from funnelstar.sources.feeds import COUNT, FEEDS, TIME, Feed, FeedSet
 
 SUCCESS = "SUCCESS"
@@ -49,7 +50,7 @@ def accepted_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Lines of accepted files, with their text unchanged."""
     if not feed.can_reject:
         return lines
-    rejected = (lines.where(bad_line(feed)).select("source_file").distinct())
+    rejected = stored(lines.where(bad_line(feed)).select("source_file").distinct(), f"rejected-{feed.name}")
     return lines.join(rejected, "source_file", "left_anti").select(*lines.columns)
 
 
@@ -62,21 +63,22 @@ def raw_table(lines: DataFrame, feed: Feed) -> DataFrame:
     return accepted_lines(lines, feed).select(*cols)
 
 
+def feed_audit(lines: DataFrame, feed: Feed) -> DataFrame:
+    """One audit row per delivered file of a feed: rows loaded and SUCCESS or SKIPPED."""
+    v = file_verdicts(lines, feed)
+    ok = v.bad_lines == 0
+    return v.select(
+        "source_file",
+        F.lit(feed.raw_table).alias("target_table"),
+        F.when(ok, v.total_lines).otherwise(F.lit(0).cast("long")).alias("rows_loaded"),
+        F.when(ok, F.lit(SUCCESS)).otherwise(F.lit(SKIPPED)).alias("load_status"),
+        F.col("load_ts").alias("load_timestamp"),
+    )
+
+
 def load_audit(feeds: FeedSet) -> DataFrame:
-    """One audit row per delivered file of every feed: rows loaded and SUCCESS or SKIPPED."""
-    parts = []
-    for name in FEEDS:
-        feed = FEEDS[name]
-        v = file_verdicts(feeds.lines(name), feed)
-        ok = v.bad_lines == 0
-        parts.append(v.select(
-            "source_file",
-            F.lit(feed.raw_table).alias("target_table"),
-            F.when(ok, v.total_lines).otherwise(F.lit(0).cast("long")).alias("rows_loaded"),
-            F.when(ok, F.lit(SUCCESS)).otherwise(F.lit(SKIPPED)).alias("load_status"),
-            F.col("load_ts").alias("load_timestamp"),
-        ))
-    return reduce(DataFrame.unionByName, parts)
+    """The audit rows of all feeds."""
+    return reduce(DataFrame.unionByName, [feed_audit(feeds.lines(name), FEEDS[name]) for name in FEEDS])
 
 
 def rejected_files(feeds: FeedSet) -> DataFrame:

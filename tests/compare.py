@@ -1,56 +1,15 @@
-"""Helpers that compare a Spark result with the DuckDB reference SQL as multisets of rows."""
+"""Helpers that locate the test tables and compare results as multisets of rows."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 from collections import Counter
 
-import duckdb
-
-TABLES = ("hcp_roster", "email_accounts", "list_memberships", "journey_entries", "send_log", "bounce_log",
-          "unsub_log", "open_log", "click_log", "automation_runs", "refresh_history", "query_log")
-
 
 def data_dir(scale: str) -> str:
     """A test-data folder under TEST_DATA_DIR (required, no default)."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def duckdb_for(base_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(base_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, decimal.Decimal):
-        return str(v.quantize(decimal.Decimal("0.01")))
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None).isoformat()
-    return v
-
-
-def rows_of_spark(df) -> list[tuple]:
-    return [tuple(_norm(v) for v in r) for r in df.collect()]
-
-
-def rows_of_sql(con, sql: str) -> list[tuple]:
-    return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
-
-
-def diff(spark_rows: list[tuple], sql_rows: list[tuple], limit: int = 10) -> str:
-    a, b = Counter(spark_rows), Counter(sql_rows)
-    only_spark = list((a - b).items())[:limit]
-    only_sql = list((b - a).items())[:limit]
-    if not only_spark and not only_sql:
-        return ""
-    return (f"spark {len(spark_rows)} rows, sql {len(sql_rows)} rows\n"
-            f"only in spark: {only_spark}\nonly in sql: {only_sql}")
+def rows(df) -> Counter:
+    return Counter(map(tuple, df.collect()))

@@ -113,7 +113,7 @@ def test_every_loss_has_a_reason_or_is_reported_unknown(spark):
 
 def test_layer_counts_and_anonymization(spark):
     plan = campaign(spark)
-    counts = health.layer_row_counts(plan.inputs.roster, plan.subscriber, plan.dim_subscriber).collect()[0]
+    counts = health.layer_row_counts(plan.gate_profile).collect()[0]
     assert tuple(counts) == (12, 12, 12)
     anon = governance.anonymize_unsubscribed(plan.inputs.roster, plan.inputs.accounts)
     changed = anon.where(F.col("npi") == "ANONYMIZED").select("subscriber_key").collect()
