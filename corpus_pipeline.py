@@ -20,19 +20,30 @@ from funnelstar.llm.secret_scan import mask_secrets, train
 from funnelstar.llm.toxicity import add_severity, fit_labels
 
 
+#: Rows handed to Python at a time. Documents are long, and Spark's usual 10,000 would take much memory.
+BATCH_ROWS = "1000"
+
+
+def long_rows(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the severity model, fitted to the labelled ones among them, calls clean."""
+    long_rows(spark)
     model = fit_labels(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return add_severity(docs, model).where("not toxic").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates, and all that have none."""
+    long_rows(spark)
     return without(docs, near_duplicates(docs).where("not kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no window of words with a benchmark item."""
+    long_rows(spark)
     return without(docs, shared_windows(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
 
 
@@ -44,6 +55,7 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to exactly its text."""
+    long_rows(spark)
     coded = round_trip(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     return coded.select(
         "doc_id", "lang", "source", F.col("coded.ids").alias("ids"), F.size("coded.ids").cast("long").alias("n_tokens"),

@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import os
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import cache
 
 import numpy as np
@@ -206,10 +208,23 @@ class Encoder:
 
 @cache
 def encoder(ranks_path: str) -> Encoder:
-    """One encoder per Python process: what it has learnt serves the next task too."""
+    """One encoder per Python process, so that its tables are read once."""
     return Encoder(ranks_path)
 
 
+@contextmanager
+def encoding(ranks_path: str) -> Iterator[Encoder]:
+    """The process's encoder for one task; what it has learnt is dropped after it, as the process lives on."""
+    known = encoder(ranks_path)
+    try:
+        yield known
+    finally:
+        known.pieces.clear()
+        known.pieces.transducer.reset()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+
+
 def decode_stream(ids: Iterable[np.ndarray], tokens: list[bytes]) -> Iterator[str]:
     """Text of a stream of id chunks; a character cut by a chunk's end comes out with the next chunk."""
     machine = codecs.getincrementaldecoder("utf-8")("replace")
@@ -232,9 +247,9 @@ def encode_column(docs: DataFrame, ranks_path: str, text: str = "text", name: st
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = encoder(ranks_path)
-        for texts in batches:
-            yield lists([known.encode(t.as_py() or "") for t in texts])
+        with encoding(ranks_path) as known:
+            for texts in batches:
+                yield lists([known.encode(t.as_py() or "") for t in texts])
 
     return docs.withColumn(name, encode(F.col(text)))
 
@@ -256,12 +271,12 @@ def round_trip(docs: DataFrame, ranks_path: str, text: str = "text", name: str =
 
     @F.arrow_udf("struct<ids:array<int>,decoded:string>")
     def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = encoder(ranks_path)
-        tokens = list(known.pieces.ranks)
-        for texts in batches:
-            ids = [known.encode(t.as_py() or "") for t in texts]
-            back = pa.array([decode(row, tokens) for row in ids], pa.string())
-            yield pa.StructArray.from_arrays([lists(ids), back], ["ids", "decoded"])
+        with encoding(ranks_path) as known:
+            tokens = list(known.pieces.ranks)
+            for texts in batches:
+                ids = [known.encode(t.as_py() or "") for t in texts]
+                back = pa.array([decode(row, tokens) for row in ids], pa.string())
+                yield pa.StructArray.from_arrays([lists(ids), back], ["ids", "decoded"])
 
     return docs.withColumn(name, coded(F.col(text)))
 

@@ -104,6 +104,7 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
         cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def find_words(texts: pa.Array, rule: WordRule) -> Words:
