@@ -30,7 +30,9 @@ SAMPLE_ROWS = 10_000
 LEAST_TEXTS, LEAST_RATIO = 3, 30
 MOST_FEATURES = 4_000
 BEGINNINGS = (4, 5, 6)
-STEPS, STEP_SIZE, SHRINK = 400, 0.05, 1e-4
+STEPS, STEP_SIZE, SHRINK = 1500, 0.05, 1e-5
+#: A text is toxic from this chance of any grade above clean on.
+TOXIC_CHANCE = 0.3
 
 
 class Model(NamedTuple):
@@ -176,7 +178,7 @@ def add_severity(docs: DataFrame, model: Model, text: str = "text") -> DataFrame
         edge = np.ones((block.num_rows, 1))
         grade = np.argmax(np.hstack([edge, above]) - np.hstack([above, 0 * edge]), axis=1)
         return pa.StructArray.from_arrays(
-            [pa.array(above.sum(axis=1)), pa.array(grade.astype(np.int32)), pa.array(above[:, 0] >= 0.5)], ["severity", "grade", "toxic"]
+            [pa.array(above.sum(axis=1)), pa.array(grade.astype(np.int32)), pa.array(above[:, 0] >= TOXIC_CHANCE)], ["severity", "grade", "toxic"]
         )
 
     @F.arrow_udf("struct<severity:double,grade:int,toxic:boolean>")
