@@ -22,6 +22,8 @@ from funnelstar.llm.toxicity import add_severity, fit_labels
 
 #: Rows handed to Python at a time. Documents are long, and Spark's usual 10,000 would take much memory.
 BATCH_ROWS = "1000"
+#: Of documents that share this part of their word 5-grams or more, in percent, the corpus needs only one.
+REDUNDANT_PERCENT = 80
 
 
 def long_rows(spark: SparkSession) -> None:
@@ -38,7 +40,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates, and all that have none."""
     long_rows(spark)
-    return without(docs, near_duplicates(docs).where("not kept"))
+    return without(docs, near_duplicates(docs, percent=REDUNDANT_PERCENT).where("not kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

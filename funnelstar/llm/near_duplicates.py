@@ -20,6 +20,7 @@ Groups of copies can be very large, so pairs are never listed within a group:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,11 +32,10 @@ from funnelstar.llm.saved import saved, small
 from funnelstar.llm.words import BLANK_SEPARATED, FACTOR, Words, blocks, find_words, identified, list_of, mix, runs
 
 SHINGLE = 5
+#: Documents are linked from this similarity on, unless the caller wants another one.
 SIMILAR_PERCENT = 85
 HASHES = 128
 BANDS, BAND_ROWS = 25, 5
-#: Five standard deviations of the estimate below the wanted similarity.
-ESTIMATE_MARGIN = 0.19
 PARITY_BITS = 1024
 
 _numbers = mix(np.arange(1, 2 * HASHES + 1, dtype=np.uint64) * np.uint64(FACTOR))
@@ -130,25 +130,31 @@ def estimated_similarity(bits: Column, other: Column) -> Column:
     return ((1 - different / HASHES) - 0.25) / 0.75
 
 
-def may_be_similar(a: str, b: str) -> Column:
+def least_estimate(percent: int) -> float:
+    """Five standard deviations of the estimate, in whole hundredths, below the wanted similarity."""
+    equal = 0.25 + 0.75 * percent / 100
+    return (percent - math.ceil(500 * math.sqrt(equal * (1 - equal) / HASHES) / 0.75)) / 100
+
+
+def may_be_similar(a: str, b: str, percent: int) -> Column:
     """Keep a pair of texts unless the shared grams cannot suffice or the estimate is far too low."""
     different = F.lit(0)
     for i in range(PARITY_BITS // 64):
         different += F.bit_count(F.get(f"{a}.parity", F.lit(i)).bitwiseXOR(F.get(f"{b}.parity", F.lit(i))))
     grams = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
     shared = F.least(f"{a}.solid", f"{b}.solid", ((grams - different) / 2).cast("long"))
-    enough = 100 * shared >= SIMILAR_PERCENT * (grams - shared)
-    return enough & (estimated_similarity(F.col(f"{a}.bits"), F.col(f"{b}.bits")) >= SIMILAR_PERCENT / 100 - ESTIMATE_MARGIN)
+    enough = 100 * shared >= percent * (grams - shared)
+    return enough & (estimated_similarity(F.col(f"{a}.bits"), F.col(f"{b}.bits")) >= least_estimate(percent))
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("a_set"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("b_set"))
     shared = F.size(F.array_intersect("a_set", "b_set"))
     return (
         pairs.join(left, "a").join(right, "b")
-        .where(100 * shared >= SIMILAR_PERCENT * (F.size("a_set") + F.size("b_set") - shared)).select("a", "b")
+        .where(100 * shared >= percent * (F.size("a_set") + F.size("b_set") - shared)).select("a", "b")
     )
 
 
@@ -193,7 +199,7 @@ def candidates(texts: DataFrame, sketched: DataFrame) -> tuple[DataFrame, DataFr
     return members, saved(wanted.join(sets, "set_id"), "candidate-sets")
 
 
-def solid_texts(sets: DataFrame) -> DataFrame:
+def solid_texts(sets: DataFrame, percent: int) -> DataFrame:
     """Candidates that can be similar to some other one: `solid` counts their grams that another one has."""
     rare = (
         sets.select("node", F.explode("shingles").alias("shingle"))
@@ -203,13 +209,13 @@ def solid_texts(sets: DataFrame) -> DataFrame:
     solid = F.col("n_shingles") - F.coalesce("rare", F.lit(0))
     return (
         sets.select("node", "n_shingles", "bits", "parity").join(rare, "node", "left").withColumn("solid", solid).drop("rare")
-        .where(100 * F.col("solid") >= SIMILAR_PERCENT * F.col("n_shingles"))
+        .where(100 * F.col("solid") >= percent * F.col("n_shingles"))
     )
 
 
-def similar_links(members: DataFrame, sets: DataFrame) -> DataFrame:
+def similar_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Confirmed pairs (a, b) that connect every group of similar texts."""
-    solid = saved(solid_texts(sets), "solid-texts")
+    solid = saved(solid_texts(sets, percent), "solid-texts")
     inside = saved(members.join(solid, "node"), "solid-members")
     text = F.struct("node", "n_shingles", "solid", "bits", "parity")
     rank = F.struct((-F.col("solid") / F.col("n_shingles")).alias("looseness"), text.alias("text"))
@@ -219,10 +225,10 @@ def similar_links(members: DataFrame, sets: DataFrame) -> DataFrame:
     )
     first = (
         inside.select("bucket", text.alias("text")).join(central, "bucket")
-        .where((F.col("text.node") != F.col("centre.node")) & may_be_similar("text", "centre"))
+        .where((F.col("text.node") != F.col("centre.node")) & may_be_similar("text", "centre", percent))
         .groupBy(F.col("text.node").alias("a")).agg(F.max(closest)["centre"].alias("b"))
     )
-    links = saved(confirmed(first, sets), "first-links")
+    links = saved(confirmed(first, sets, percent), "first-links")
     groups = components(links)
     grouped = saved(
         inside.join(groups, "node", "left")
@@ -235,14 +241,15 @@ def similar_links(members: DataFrame, sets: DataFrame) -> DataFrame:
     rest = x.join(
         y,
         (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component"))
-        & may_be_similar("x.text", "y.text"),
+        & may_be_similar("x.text", "y.text", percent),
     ).select(F.col("x.text.node").alias("a"), F.col("y.text.node").alias("b")).distinct()
-    return links.union(confirmed(rest, sets))
+    return links.union(confirmed(rest, sets, percent))
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+def near_duplicates(docs: DataFrame, key: str = "doc_id", percent: int = SIMILAR_PERCENT) -> DataFrame:
     """One row per document: id, version (a hash of the text), n_shingles, component_id and kept.
 
+    Documents are similar if their sets share `percent` of all their grams or more.
     component_id is the smallest id that can be reached over similar documents,
     the document's own included; the document with that id is kept. Null and
     empty texts are similar to nothing. Rows that repeat an id count as one
@@ -251,7 +258,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     texts = identified(docs, key)
     sketched = saved(texts.mapInArrow(sketches, SKETCH), "sketches")
     members, sets = candidates(texts, sketched)
-    groups = components(similar_links(members, sets))
+    groups = components(similar_links(members, sets, percent))
     same = sketched.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("node"))
     found = sketched.select("id", "version", "n_shingles", "set_id").join(same, "set_id", "left").join(groups, "node", "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node", "id")).otherwise(F.col("id"))

@@ -1,12 +1,13 @@
 import random
 
+import pytest
 from funnelstar.llm.near_duplicates import near_duplicates
 
 from tests.llm.conftest import WORDS
 
 
-def groups(texts):
-    """Components of texts whose sets of word 5-grams are at least 0.85 similar, by comparing all pairs."""
+def groups(texts, percent):
+    """Components of texts whose sets of word 5-grams are at least so similar, by comparing all pairs."""
     def grams(text):
         words = (text or "").lower().split()
         return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
@@ -18,13 +19,14 @@ def groups(texts):
         changed = False
         for a in sets:
             for b in sets:
-                if component[a] < component[b] and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                if component[a] < component[b] and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     component[b] = component[a]
                     changed = True
     return component
 
 
-def test_groups_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("wanted", [{}, {"percent": 80}])
+def test_groups_equal_those_of_all_pairs(spark, wanted):
     random.seed(5)
     docs = []
     for _ in range(6):
@@ -35,8 +37,8 @@ def test_groups_equal_those_of_all_pairs(spark):
                 copy[random.randrange(len(copy))] = "edit" + str(random.randint(0, 9))
             docs.append((len(docs), " ".join(copy)))
     docs += [(900, None), (901, ""), (902, "One two"), (903, "one  TWO"), (904, "two one")]
-    rows = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
-    assert {r.id: r.component_id for r in rows} == groups(docs)
+    rows = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), **wanted).collect()
+    assert {r.id: r.component_id for r in rows} == groups(docs, wanted.get("percent", 85))
     assert all(r.kept == (r.id == r.component_id) for r in rows)
 
 
