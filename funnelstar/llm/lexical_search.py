@@ -12,6 +12,7 @@ best documents. The best ones of all shards are ranked together in the end.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -121,14 +122,15 @@ class Best:
         self.ids, self.scores = ids[order], scores[order]
 
 
-def shards(batches: Iterator[pa.RecordBatch], n_docs: int, n_words: int, n_terms: int) -> Iterator[Shard]:
+def shards(batches: Iterator[pa.RecordBatch], n_docs: int, n_words: int, n_terms: int,
+           most_entries: int) -> Iterator[Shard]:
     """Shards of neighbouring documents; an entry's impact falls with the length of its document."""
     held, entries = [], 0
-    for batch in (*batches, None):
+    for batch in chain(batches, [None]):
         if batch is not None:
             held.append(batch)
             entries += len(batch.column("terms").flatten())
-        if held and (batch is None or entries >= SHARD_ENTRIES):
+        if held and (batch is None or entries >= most_entries):
             table = pa.Table.from_batches(held).combine_chunks()
             terms, times = (table.column(c).combine_chunks() for c in ("terms", "times"))
             lengths = table.column("n").to_numpy()
@@ -141,7 +143,7 @@ def shards(batches: Iterator[pa.RecordBatch], n_docs: int, n_words: int, n_terms
             held, entries = [], 0
 
 
-def search_block(texts: DataFrame, queries: pa.Table, top: int) -> DataFrame:
+def search_block(texts: DataFrame, queries: pa.Table, top: int, shard_entries: int) -> DataFrame:
     """Rows (query, id, score): each task's best documents for every query of one block."""
     vocabulary = np.unique(queries.column("term").to_numpy().view(np.uint64)).view(np.int64)
     counted = saved(texts.mapInArrow(term_counts(vocabulary), "id long, n long, terms array<int>, times array<int>"), "term-counts")
@@ -158,7 +160,7 @@ def search_block(texts: DataFrame, queries: pa.Table, top: int) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = [Best(top) for _ in numbers]
-        for shard in shards(batches, n_docs, n_words, len(vocabulary)):
+        for shard in shards(batches, n_docs, n_words, len(vocabulary), shard_entries):
             for its_terms, its_best in zip(wanted, best):
                 shard.search(its_terms, weights[its_terms], its_best)
         ids = np.concatenate([b.ids for b in best])
@@ -188,7 +190,7 @@ def search(docs: DataFrame, items: DataFrame, top: int = TOP, doc_key: str = "do
     for block in range(n_blocks):
         chosen = pairs.where(F.pmod("query", F.lit(n_blocks)) == block).select("query", "term").toArrow()
         if chosen.num_rows:
-            rows = search_block(texts, chosen, top)
+            rows = search_block(texts, chosen, top, SHARD_ENTRIES)
             found = rows if found is None else found.unionByName(rows)
     if found is None:
         return pairs.select("item", F.lit(0).alias("rank"), F.lit(0).cast("long").alias("id"), F.lit(0).cast("long").alias("score"))

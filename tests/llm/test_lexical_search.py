@@ -34,10 +34,9 @@ def expected(docs, items, top=10):
     return rows
 
 
-@pytest.mark.parametrize("entries,step", [(1_000_000, 32), (300, 1)])
-def test_rankings_equal_scoring_all_documents(spark, monkeypatch, entries, step):
+@pytest.mark.parametrize("entries", [1_000_000, 300])
+def test_rankings_equal_scoring_all_documents(spark, monkeypatch, entries):
     monkeypatch.setattr(lexical_search, "SHARD_ENTRIES", entries)
-    monkeypatch.setattr(lexical_search, "FIRST_STEP", step)
     docs = [(i, prose(5 + i * 7 % 60, i * 13 % 71) + (" É Mango-Mango" if i % 9 == 0 else "")) for i in range(150)]
     docs += [(500 + i, docs[3][1]) for i in range(12)] + [(700, None), (701, ""), (702, "?!")]
     items = [(1, prose(12, 5)), (2, "mango É é"), (3, docs[3][1].upper()), (4, None), (5, "unheard"), (6, "amber0 amber0 birch1")]
