@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from funnelstar.llm.saved import saved
 from funnelstar.llm.words import WordRule, blocks, find_words, mix, text_bytes
+from funnelstar.session import shuffle_partitions
 
 LEAST = 30
 MOST_WORDS = 4
@@ -285,9 +286,13 @@ def collocations(docs: DataFrame, least: int = LEAST, most_words: int = MOST_WOR
     score = F.expr("(CAST(2000000 AS DECIMAL(7,0)) * a) DIV (CAST(l AS DECIMAL(19,0)) + r)")
     weakest = sides.groupBy("key").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
     totals = words.where("word is null").select("lang", "n")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (alone.join(weakest, "key").select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).join(totals, "lang")
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    # Parts of a language are ranked first, so that no task sorts all its phrases.
+    part_of = F.pmod(F.xxhash64("phrase"), F.lit(shuffle_partitions(docs.sparkSession)))
+    rows = (alone.join(weakest, "key").select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score", part_of.alias("part"))
+            .withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order))).where(F.col("rank") <= top))
+    return (rows.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
+            .where(F.col("rank") <= top).join(totals, "lang")
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
 
 

@@ -188,7 +188,7 @@ def whole_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def repeats_by_surroundings(suffixes: DataFrame) -> DataFrame:
     """Columns surroundings and repeats, for all suffixes with a repeat among their windows."""
-    leaves = saved(suffixes.groupBy("prefix", "surroundings").agg(F.first("words").alias("words"), F.count(F.lit(1)).alias("times")), "leaves")
+    leaves = saved(suffixes.groupBy("prefix", "surroundings", "words").agg(F.count(F.lit(1)).alias("times")), "leaves")
     large = leaves.groupBy("prefix").count().where(F.col("count") > GROUP_SUFFIXES).select("prefix")
     large = saved(large, "large-groups")
     found = (leaves.join(large, "prefix", "left_anti").repartition("prefix").sortWithinPartitions("prefix")
@@ -216,7 +216,8 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     the window that starts k words before word number `at`. Texts without any are absent.
     """
     marks = saved(texts.mapInArrow(find_marks, MARKS), "marks")
-    repeated = marks.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("prefix")
+    # Saved first, so that Spark can split a very frequent prefix in the join.
+    repeated = saved(marks.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("prefix"), "repeated-prefixes")
     listed = by_text(marks.join(repeated, "prefix").select("version", "at"), F.col("at"))
     suffixes = saved(texts.join(listed, "version").select("version", "text", "places").mapInArrow(cut_suffixes, SUFFIXES), "suffixes")
     found = saved(repeats_by_surroundings(suffixes), "repeats")
