@@ -34,8 +34,6 @@ LEFT = WINDOW - PREFIX
 GROUP_SUFFIXES = 50_000
 #: Suffixes whose trees are built at a time.
 BATCH_SUFFIXES = 20_000
-#: Up to so many marks or passages (about 20 bytes each) a list by text is sent to every executor.
-BROADCAST_PLACES = 3_000_000
 
 MARKS = "prefix long, version long, at int"
 SUFFIXES = "prefix long, surroundings long, words binary, version long, at int"
@@ -203,10 +201,8 @@ def repeats_by_surroundings(suffixes: DataFrame) -> DataFrame:
 
 
 def by_text(places: DataFrame, place: Column) -> DataFrame:
-    """One row per text with all its places, hinted for a broadcast if they are few."""
-    lists = saved(places.groupBy("version").agg(F.collect_set(place).alias("places")), "places")
-    total = lists.agg(F.sum(F.size("places"))).first()[0] or 0
-    return F.broadcast(lists) if total <= BROADCAST_PLACES else lists
+    """One row per text with all its places. Saved, so that Spark can split a text that many documents share."""
+    return saved(places.groupBy("version").agg(F.collect_set(place).alias("places")), "places")
 
 
 def repeated_windows(texts: DataFrame) -> DataFrame:

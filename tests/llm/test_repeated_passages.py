@@ -39,11 +39,10 @@ def made_up_docs():
     return docs + [(100, "so " * 80), (101, "ab ba " * 40), (102, "über\tden " + "Fluss " * 36), (103, None), (104, ""), (105, " \n")]
 
 
-@pytest.mark.parametrize("group,batch,listed", [(50_000, 20_000, 3_000_000), (3, 20_000, 0), (50_000, 7, 3_000_000)])
-def test_equals_counting_all_windows(spark, monkeypatch, group, batch, listed):
+@pytest.mark.parametrize("group,batch", [(50_000, 20_000), (3, 20_000), (50_000, 7)])
+def test_equals_counting_all_windows(spark, monkeypatch, group, batch):
     monkeypatch.setattr(repeated_passages, "GROUP_SUFFIXES", group)
     monkeypatch.setattr(repeated_passages, "BATCH_SUFFIXES", batch)
-    monkeypatch.setattr(repeated_passages, "BROADCAST_PLACES", listed)
     docs = made_up_docs()
     found = remove_repeats(spark.createDataFrame(docs, "doc_id long, text string").repartition(3))
     assert {r.id: (r.n_words, r.n_removed, r.kept_text) for r in found.collect()} == expected(docs)
