@@ -9,8 +9,9 @@ then added up.
 
 Only phrases that occur LEAST times in the whole corpus matter, and all their parts
 occur as often. Word counts therefore come first, then pairs of frequent words, then
-longer phrases of frequent pairs. What is frequent is handed to the tasks as a bit map of
-fixed size: a bit set by chance costs time only, as all counts are checked in the end.
+longer phrases of frequent pairs, all as hashes. The words themselves are written down
+for frequent phrases only. What is frequent is handed to the tasks as a bit map of fixed
+size: a bit set by chance costs time only, as all counts are checked in the end.
 """
 
 from __future__ import annotations
@@ -44,7 +45,8 @@ MAP_BITS = 26
 
 BREAKS = b".,;:!?\n\v\f\r"
 PHRASE_WORDS = WordRule("phrase words", b" \t" + BREAKS, True)
-PHRASES = "lang string, phrase string, words array<long>, a long"
+COUNTS = "phrase_key long, n long"
+SPELLED = "phrase_key long, lang string, phrase string, words array<long>"
 
 
 class Shard(NamedTuple):
@@ -164,8 +166,12 @@ def phrases_of(text: np.ndarray, most_words: int) -> Iterator[tuple[np.ndarray,
         yield forward.places[found.start], found.count
 
 
-def pair_key(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return mix(left * np.uint64(3) + mix(right))
+def phrase_keys(words: np.ndarray) -> np.ndarray:
+    """One hash per row of words."""
+    keys = words[:, 0]
+    for k in range(1, words.shape[1]):
+        keys = mix(keys * np.uint64(3) + mix(words[:, k]))
+    return keys
 
 
 def is_set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -178,7 +184,7 @@ def frequent_text(shard: Shard, words: np.ndarray, pairs: np.ndarray | None) ->
     good = is_set(words, shard.words)
     linked = good[1:] & good[:-1] & (shard.pieces[1:] == shard.pieces[:-1])
     if pairs is not None:
-        linked[linked] = is_set(pairs, pair_key(shard.words[:-1][linked], shard.words[1:][linked]))
+        linked[linked] = is_set(pairs, phrase_keys(np.stack([shard.words[:-1][linked], shard.words[1:][linked]], axis=1)))
     inside = np.concatenate([linked, [False]]) | np.concatenate([[False], linked])
     ends = ~np.concatenate([linked, [False]])
     place = np.flatnonzero(inside)
@@ -202,13 +208,22 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["word", "lang", "n"])
 
 
-def count_pairs(words: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def frequent_phrases(shard: Shard, words: Broadcast, pairs: Broadcast | None, most_words: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each number of words: the places of every distinct phrase's words in the shard, its hash and its count."""
+    text, at = frequent_text(shard, words.value, pairs and pairs.value)
+    for size, (places, n) in enumerate(phrases_of(text, most_words), 2):
+        members = at[places[:, None] + np.arange(size)]
+        yield members, phrase_keys(shard.words[members]), n
+
+
+def count_phrases(words: Broadcast, pairs: Broadcast | None, most_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts pairs of frequent words or, where frequent pairs are given, the longer phrases made of them."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches):
-            text, at = frequent_text(shard, words.value, None)
-            for places, n in phrases_of(text, 2):
-                keys = pair_key(shard.words[at[places]], shard.words[at[places + 1]])
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["pair", "n"])
+            for members, keys, n in frequent_phrases(shard, words, pairs, most_words):
+                if pairs is None or members.shape[1] > 2:
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["phrase_key", "n"])
 
     return count
 
@@ -223,19 +238,25 @@ def spelled(shard: Shard, places: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.string(), len(places), [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(folded[shard.data[at]])])
 
 
-def count_phrases(words: Broadcast, pairs: Broadcast, most_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def spell_phrases(words: Broadcast, pairs: Broadcast, phrases: Broadcast, most_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Writes down each frequent phrase once per task."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.empty(0, np.uint64)
         for shard in shards(batches):
-            text, at = frequent_text(shard, words.value, pairs.value)
-            for size, (places, n) in enumerate(phrases_of(text, most_words), 2):
-                members = at[places[:, None] + np.arange(size)]
+            new = []
+            for members, keys, _ in frequent_phrases(shard, words, pairs, most_words):
+                chosen = is_set(phrases.value, keys) & ~np.isin(keys, known)
+                members, keys, size = members[chosen], keys[chosen], members.shape[1]
+                new.append(keys)
                 phrase = pc.binary_join_element_wise(*(spelled(shard, members[:, k]) for k in range(size)), " ")
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1, dtype=np.int32) * size),
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * size),
                                                  pa.array(shard.words[members].ravel().view(np.int64)))
                 lang = pa.array(shard.lang_names, pa.string()).take(pa.array(shard.langs[members[:, 0]]))
-                yield pa.RecordBatch.from_arrays([lang, phrase, lists, pa.array(n)], ["lang", "phrase", "words", "a"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), lang, phrase, lists], ["phrase_key", "lang", "phrase", "words"])
+            known = np.union1d(known, np.concatenate(new))
 
-    return count
+    return spell
 
 
 def bit_map(keys: DataFrame, key: str) -> Broadcast:
@@ -265,10 +286,17 @@ def collocations(docs: DataFrame, least: int = LEAST, most_words: int = MOST_WOR
                   .where(F.col("word").isNull() | (F.col("n") >= least)), "frequent-words")
     singles = words.where("word is not null")
     word_bits = bit_map(singles, "word")
-    pairs = texts.mapInArrow(count_pairs(word_bits), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    pair_bits = bit_map(saved(pairs.select("pair"), "frequent-pairs"), "pair")
-    phrases = saved(texts.mapInArrow(count_phrases(word_bits, pair_bits, most_words), PHRASES)
-                    .groupBy("lang", "phrase", "words").agg(F.sum("a").alias("a")).where(F.col("a") >= least), "phrases")
+
+    def frequent(pair_bits: Broadcast | None, longest: int) -> DataFrame:
+        counts = texts.mapInArrow(count_phrases(word_bits, pair_bits, longest), COUNTS).groupBy("phrase_key").agg(F.sum("n").alias("a"))
+        return saved(counts.where(F.col("a") >= least), "frequent-phrases")
+
+    counted = frequent(None, 2)
+    pair_bits = bit_map(counted, "phrase_key")
+    if most_words > 2:
+        counted = counted.unionByName(frequent(pair_bits, most_words))
+    spelling = texts.mapInArrow(spell_phrases(word_bits, pair_bits, bit_map(counted, "phrase_key"), most_words), SPELLED).distinct()
+    phrases = saved(counted.join(spelling, "phrase_key").drop("phrase_key"), "phrases")
 
     size = F.size("words")
     longer = phrases.where(size > 2).select(
