@@ -10,7 +10,7 @@ then added up.
 Only phrases that occur LEAST times in the whole corpus matter, and all their parts
 occur as often. Word counts therefore come first, then pairs of frequent words, then
 longer phrases of frequent pairs, all as hashes. The words themselves are written down
-for frequent phrases only. What is frequent is handed to the tasks as a bit map of fixed
+for frequent phrases only, and in about one text each. What is frequent is handed to the tasks as a bit map of fixed
 size: a bit set by chance costs time only, as all counts are checked in the end.
 """
 
@@ -45,7 +45,9 @@ MAP_BITS = 26
 
 BREAKS = b".,;:!?\n\v\f\r"
 PHRASE_WORDS = WordRule("phrase words", b" \t" + BREAKS, True)
-COUNTS = "phrase_key long, n long"
+#: `home` is a number below HOMES that some text with the phrase has.
+COUNTS = "phrase_key long, n long, home int"
+HOMES = 1 << 16
 SPELLED = "phrase_key long, lang string, phrase string, words array<long>"
 
 
@@ -54,6 +56,7 @@ class Shard(NamedTuple):
 
     words: np.ndarray
     pieces: np.ndarray
+    homes: np.ndarray
     langs: np.ndarray
     lang_names: list[str]
     data: np.ndarray
@@ -76,7 +79,8 @@ def read_block(block: pa.RecordBatch) -> Shard:
     names = langs.dictionary.to_pylist()
     keys = np.array([language_key(n) for n in names], np.uint64)
     lang = langs.indices.to_numpy()[text]
-    return Shard(mix(words.hashes ^ keys[lang]), pieces, lang, names, data, words.starts, words.ends)
+    homes = np.add.reduceat(np.append(words.hashes, np.uint64(0)), words.first[:-1]) % np.uint64(HOMES)
+    return Shard(mix(words.hashes ^ keys[lang]), pieces, homes[text].astype(np.int64), lang, names, data, words.starts, words.ends)
 
 
 def together(parts: list[Shard]) -> Shard:
@@ -86,7 +90,7 @@ def together(parts: list[Shard]) -> Shard:
     pieces_before = np.cumsum([0, *(int(part.pieces[-1]) + 1 if len(part.pieces) else 0 for part in parts)])
     return Shard(
         np.concatenate([p.words for p in parts]), np.concatenate([p.pieces + n for p, n in zip(parts, pieces_before)]),
-        np.concatenate(langs), names, np.concatenate([p.data for p in parts]),
+        np.concatenate([p.homes for p in parts]), np.concatenate(langs), names, np.concatenate([p.data for p in parts]),
         np.concatenate([p.starts + n for p, n in zip(parts, bytes_before)]),
         np.concatenate([p.ends + n for p, n in zip(parts, bytes_before)]))
 
@@ -179,18 +183,22 @@ def is_set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def frequent_text(shard: Shard, words: np.ndarray, pairs: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """Word numbers with a 0 wherever a frequent phrase must end, and the place of each in the shard (-1 for a 0)."""
+def frequent_links(shard: Shard, words: np.ndarray, pairs: np.ndarray | None) -> np.ndarray:
+    """Whether a word and the next one can stand in a frequent phrase together."""
     good = is_set(words, shard.words)
     linked = good[1:] & good[:-1] & (shard.pieces[1:] == shard.pieces[:-1])
     if pairs is not None:
         linked[linked] = is_set(pairs, phrase_keys(np.stack([shard.words[:-1][linked], shard.words[1:][linked]], axis=1)))
-    inside = np.concatenate([linked, [False]]) | np.concatenate([[False], linked])
-    ends = ~np.concatenate([linked, [False]])
-    place = np.flatnonzero(inside)
+    return np.append(linked, False)
+
+
+def frequent_text(shard: Shard, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word numbers with a 0 wherever a frequent phrase must end, and the place of each in the shard (-1 for a 0)."""
+    place = np.flatnonzero(linked | np.concatenate([[False], linked[:-1]]))
+    ends = ~linked[place]
     numbers = np.unique(shard.words[place], return_inverse=True)[1] + 1
-    after = np.cumsum(ends[place]) - ends[place] + np.arange(len(place))
-    text = np.zeros(len(place) + int(ends[place].sum()) + 1, np.int64)
+    after = np.cumsum(ends) - ends + np.arange(len(place))
+    text = np.zeros(len(place) + int(ends.sum()) + 1, np.int64)
     at = np.full(len(text), -1)
     text[after + 1], at[after + 1] = numbers, place
     return text, at
@@ -208,22 +216,17 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["word", "lang", "n"])
 
 
-def frequent_phrases(shard: Shard, words: Broadcast, pairs: Broadcast | None, most_words: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each number of words: the places of every distinct phrase's words in the shard, its hash and its count."""
-    text, at = frequent_text(shard, words.value, pairs and pairs.value)
-    for size, (places, n) in enumerate(phrases_of(text, most_words), 2):
-        members = at[places[:, None] + np.arange(size)]
-        yield members, phrase_keys(shard.words[members]), n
-
-
 def count_phrases(words: Broadcast, pairs: Broadcast | None, most_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Counts pairs of frequent words or, where frequent pairs are given, the longer phrases made of them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches):
-            for members, keys, n in frequent_phrases(shard, words, pairs, most_words):
-                if pairs is None or members.shape[1] > 2:
-                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["phrase_key", "n"])
+            text, at = frequent_text(shard, frequent_links(shard, words.value, pairs and pairs.value))
+            for size, (places, n) in enumerate(phrases_of(text, most_words), 2):
+                if pairs is None or size > 2:
+                    keys = phrase_keys(shard.words[at[places[:, None] + np.arange(size)]])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(keys.view(np.int64)), pa.array(n), pa.array(shard.homes[at[places]].astype(np.int32))], ["phrase_key", "n", "home"])
 
     return count
 
@@ -238,23 +241,29 @@ def spelled(shard: Shard, places: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.string(), len(places), [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(folded[shard.data[at]])])
 
 
+def at_home(keys: np.ndarray, homes: np.ndarray) -> np.ndarray:
+    return keys ^ (homes.astype(np.uint64) << np.uint64(8))
+
+
 def spell_phrases(words: Broadcast, pairs: Broadcast, phrases: Broadcast, most_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Writes down each frequent phrase once per task."""
+    """Writes down each frequent phrase where it stands in a text of its home."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.empty(0, np.uint64)
         for shard in shards(batches):
-            new = []
-            for members, keys, _ in frequent_phrases(shard, words, pairs, most_words):
-                chosen = is_set(phrases.value, keys) & ~np.isin(keys, known)
-                members, keys, size = members[chosen], keys[chosen], members.shape[1]
-                new.append(keys)
-                phrase = pc.binary_join_element_wise(*(spelled(shard, members[:, k]) for k in range(size)), " ")
+            linked = frequent_links(shard, words.value, pairs.value)
+            starts = np.flatnonzero(linked)
+            for size in range(2, most_words + 1):
+                members = starts[:, None] + np.arange(size)
+                keys = phrase_keys(shard.words[members])
+                chosen = np.flatnonzero(is_set(phrases.value, at_home(keys, shard.homes[starts])))
+                keys, first = np.unique(keys[chosen], return_index=True)
+                chosen = members[chosen[first]]
+                phrase = pc.binary_join_element_wise(*(spelled(shard, chosen[:, k]) for k in range(size)), " ")
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * size),
-                                                 pa.array(shard.words[members].ravel().view(np.int64)))
-                lang = pa.array(shard.lang_names, pa.string()).take(pa.array(shard.langs[members[:, 0]]))
+                                                 pa.array(shard.words[chosen].ravel().view(np.int64)))
+                lang = pa.array(shard.lang_names, pa.string()).take(pa.array(shard.langs[chosen[:, 0]]))
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), lang, phrase, lists], ["phrase_key", "lang", "phrase", "words"])
-            known = np.union1d(known, np.concatenate(new))
+                starts = starts[linked[np.minimum(starts + size - 1, len(linked) - 1)]]
 
     return spell
 
@@ -288,15 +297,16 @@ def collocations(docs: DataFrame, least: int = LEAST, most_words: int = MOST_WOR
     word_bits = bit_map(singles, "word")
 
     def frequent(pair_bits: Broadcast | None, longest: int) -> DataFrame:
-        counts = texts.mapInArrow(count_phrases(word_bits, pair_bits, longest), COUNTS).groupBy("phrase_key").agg(F.sum("n").alias("a"))
+        counts = texts.mapInArrow(count_phrases(word_bits, pair_bits, longest), COUNTS).groupBy("phrase_key").agg(F.sum("n").alias("a"), F.max("home").alias("home"))
         return saved(counts.where(F.col("a") >= least), "frequent-phrases")
 
     counted = frequent(None, 2)
     pair_bits = bit_map(counted, "phrase_key")
     if most_words > 2:
         counted = counted.unionByName(frequent(pair_bits, most_words))
-    spelling = texts.mapInArrow(spell_phrases(word_bits, pair_bits, bit_map(counted, "phrase_key"), most_words), SPELLED).distinct()
-    phrases = saved(counted.join(spelling, "phrase_key").drop("phrase_key"), "phrases")
+    homes = bit_map(counted.select(F.col("phrase_key").bitwiseXOR(F.shiftleft(F.col("home").cast("long"), 8)).alias("place")), "place")
+    spelling = saved(texts.mapInArrow(spell_phrases(word_bits, pair_bits, homes, most_words), SPELLED).distinct(), "spelled-phrases")
+    phrases = saved(counted.join(spelling, "phrase_key").select("lang", "phrase", "words", "a"), "phrases")
 
     size = F.size("words")
     longer = phrases.where(size > 2).select(
