@@ -16,10 +16,8 @@ from __future__ import annotations
 
 import base64
 import codecs
-import gc
 import os
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from functools import cache
 
 import numpy as np
@@ -29,10 +27,15 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelstar.llm.token_counts import SETTLED, SPLIT_PATTERN
+from funnelstar.llm.token_counts import SPLIT_PATTERN, splitter
 
+#: What a Python process keeps between texts and tasks, some 200 MB at most: states of about
+#: 600 bytes, pairs of tokens and pieces of about 200 bytes each.
 MOST_STATES = 200_000
-KEPT_PIECES = 400_000
+KEPT_PAIRS = 50_000
+KEPT_PIECES = 200_000
+#: Pieces of so many bytes are seldom met again.
+LONG_PIECE = 100
 DECODE_CHUNK = 4096
 BYTES = [bytes([b]) for b in range(256)]
 
@@ -87,7 +90,8 @@ class Transducer:
         self.known.clear()
         self.numbers = {self.START: 0}
         self.states = [self.START]
-        self.steps: list[dict[int, tuple[int, bytes]]] = [{}]
+        #: Next state and output by state and byte.
+        self.steps: dict[int, tuple[int, bytes]] = {}
 
     def edge_rank(self, token: bytes, side: int) -> int:
         """Rank of the join that takes in the token's first (0) or last (1) byte."""
@@ -144,6 +148,8 @@ class Transducer:
             pair = last, since
             if ended is None and since in self.ranks:
                 if pair not in self.known:
+                    if len(self.known) >= KEPT_PAIRS:
+                        self.known.clear()
                     self.known[pair] = self.is_token(last, since)
                 if self.known[pair]:
                     ended = since, (*waiting, packed(self.ranks[since])), b""
@@ -159,8 +165,7 @@ class Transducer:
         if key not in self.numbers:
             self.numbers[key] = len(self.states)
             self.states.append(key)
-            self.steps.append({})
-        self.steps[state][byte] = step = self.numbers[key], written
+        self.steps[state << 8 | byte] = step = self.numbers[key], written
         return step
 
     def run(self, piece: bytes) -> bytes:
@@ -168,63 +173,61 @@ class Transducer:
             self.reset()
         state, out, steps = 0, [], self.steps
         for byte in piece:
-            state, written = steps[state].get(byte) or self.build_step(state, byte)
+            state, written = steps.get(state << 8 | byte) or self.build_step(state, byte)
             if written:
                 out.append(written)
         return b"".join((*out, *self.states[state][-1][1]))
 
 
 class Pieces(dict):
-    """Packed ids of a piece of text: pieces in the vocabulary at once, others through the transducer."""
+    """Packed ids of a piece of text: pieces in the vocabulary at once, others through the transducer.
+
+    Half of the pieces kept are those met last, the other half those before them, so
+    frequent pieces stay while rare ones go.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks, self.transducer = ranks, Transducer(ranks)
+        self.ranks, self.transducer, self.older = ranks, Transducer(ranks), {}
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= KEPT_PIECES:
+        ids = self.older.get(piece)
+        if ids is None:
+            raw = piece.encode()
+            ids = packed(self.ranks[raw]) if raw in self.ranks else self.transducer.run(raw)
+            if len(raw) >= LONG_PIECE:
+                return ids
+        if len(self) >= KEPT_PIECES // 2:
+            self.older = dict(self)
             self.clear()
-        raw = piece.encode()
-        ids = packed(self.ranks[raw]) if raw in self.ranks else self.transducer.run(raw)
-        if len(raw) < 100:
-            self[piece] = ids
+        self[piece] = ids
         return ids
 
 
 class Encoder:
-    """Encodes texts without special tokens; texts with unsettled characters go to the tokenizer library."""
+    """Encodes texts without special tokens; words with unsettled characters go to the tokenizer library."""
 
     def __init__(self, ranks_path: str):
         ranks = read_ranks(ranks_path)
         self.pieces = Pieces(ranks)
-        self.split = regex.compile(SPLIT_PATTERN).findall
-        self.unsettled = regex.compile(f"[^{SETTLED}]").search
+        self.splitter = splitter()
         self.library = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
+    def library_ids(self, text: str) -> bytes:
+        return np.array(self.library.encode_ordinary(text), np.dtype("<i4")).tobytes()
+
     def encode(self, text: str) -> np.ndarray:
-        if not text.isascii() and self.unsettled(text):
-            return np.array(self.library.encode_ordinary(text), np.int32)
-        return np.frombuffer(b"".join(map(self.pieces.__getitem__, self.split(text))), np.dtype("<i4"))
+        parts = []
+        for part, settled in self.splitter.stretches(text):
+            parts += map(self.pieces.__getitem__, self.splitter.pretokens(part)) if settled else [self.library_ids(part)]
+        return np.frombuffer(b"".join(parts), np.dtype("<i4"))
 
 
 @cache
 def encoder(ranks_path: str) -> Encoder:
-    """One encoder per Python process, so that its tables are read once."""
+    """One encoder per Python process: what it has learnt serves the next task too, within fixed limits."""
     return Encoder(ranks_path)
 
 
-@contextmanager
-def encoding(ranks_path: str) -> Iterator[Encoder]:
-    """The process's encoder for one task; what it has learnt is dropped after it, as the process lives on."""
-    known = encoder(ranks_path)
-    try:
-        yield known
-    finally:
-        known.pieces.clear()
-        known.pieces.transducer.reset()
-        gc.collect()
-        pa.default_memory_pool().release_unused()
-
-
 def decode_stream(ids: Iterable[np.ndarray], tokens: list[bytes]) -> Iterator[str]:
     """Text of a stream of id chunks; a character cut by a chunk's end comes out with the next chunk."""
     machine = codecs.getincrementaldecoder("utf-8")("replace")
@@ -247,9 +250,10 @@ def encode_column(docs: DataFrame, ranks_path: str, text: str = "text", name: st
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        with encoding(ranks_path) as known:
-            for texts in batches:
-                yield lists([known.encode(t.as_py() or "") for t in texts])
+        known = encoder(ranks_path)
+        for texts in batches:
+            yield lists([known.encode(t.as_py() or "") for t in texts])
+        pa.default_memory_pool().release_unused()
 
     return docs.withColumn(name, encode(F.col(text)))
 
@@ -271,12 +275,13 @@ def round_trip(docs: DataFrame, ranks_path: str, text: str = "text", name: str =
 
     @F.arrow_udf("struct<ids:array<int>,decoded:string>")
     def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        with encoding(ranks_path) as known:
-            tokens = list(known.pieces.ranks)
-            for texts in batches:
-                ids = [known.encode(t.as_py() or "") for t in texts]
-                back = pa.array([decode(row, tokens) for row in ids], pa.string())
-                yield pa.StructArray.from_arrays([lists(ids), back], ["ids", "decoded"])
+        known = encoder(ranks_path)
+        tokens = list(known.pieces.ranks)
+        for texts in batches:
+            ids = [known.encode(t.as_py() or "") for t in texts]
+            back = pa.array([decode(row, tokens) for row in ids], pa.string())
+            yield pa.StructArray.from_arrays([lists(ids), back], ["ids", "decoded"])
+        pa.default_memory_pool().release_unused()
 
     return docs.withColumn(name, coded(F.col(text)))
 

@@ -10,6 +10,8 @@ counts are kept for reuse.
 from __future__ import annotations
 
 import os
+import sys
+import unicodedata
 from collections.abc import Iterator
 from functools import cache
 
@@ -21,12 +23,61 @@ from tokenizers import Tokenizer
 
 #: How byte-level tokenizers split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Characters whose kind (letter, number, other) is the same in all Unicode versions in use.
-#: Texts with others are encoded whole by the tokenizer's own library.
-SETTLED = r"\x00-՗ऀ-౛ഀ-₎₠-ꟍꭰ-￿\U0001F000-\U0001FAFF"
+#: Scripts whose characters were of the same kind (letter, number, other) in all Unicode versions in use.
+SETTLED_RANGES = r"\x00-՗ऀ-౛ഀ-₎₠-ꟍꭰ-￿\U0001F000-\U0001FAFF"
 KEPT_COUNTS = 500_000
 
 
+def kind(category: str) -> str:
+    return category[0] if category[0] in "LN" else "other"
+
+
+@cache
+def settled_characters() -> str:
+    """A character class of everything that is of the same kind in all Unicode versions in use.
+
+    Besides the settled ranges these are characters that the oldest version at hand
+    knows and that have kept their kind since.
+    """
+    old = unicodedata.ucd_3_2_0.category
+    outside = regex.compile(f"[^{SETTLED_RANGES}]").match
+    kept = [c for c in map(chr, range(sys.maxunicode + 1))
+            if outside(c) and old(c) not in ("Cn", "Cs") and kind(old(c)) == kind(unicodedata.category(c))]
+    ends = [i for i, (a, b) in enumerate(zip(kept, kept[1:])) if ord(b) != ord(a) + 1]
+    runs = zip([0, *(i + 1 for i in ends)], [*ends, len(kept) - 1])
+    return SETTLED_RANGES + "".join(f"\\U{ord(kept[a]):08x}-\\U{ord(kept[b]):08x}" for a, b in runs)
+
+
+class Splitter:
+    """Splits texts into pre-tokens, as byte-level tokenizers do before merging.
+
+    A word may hold a character that is a letter to one Unicode version and none to
+    another. Such a word is left to the tokenizer's own library, and only it: pre-tokens
+    never reach across white space but for the one character before a word.
+    """
+
+    def __init__(self):
+        self.pretokens = regex.compile(SPLIT_PATTERN).findall
+        self.unsettled = regex.compile(f"[^{settled_characters()}]").search
+        self.words = regex.compile(r"\s?\S+").finditer
+
+    def stretches(self, text: str) -> Iterator[tuple[str, bool]]:
+        """The text in order, cut into stretches to split here (true) and words for the library (false)."""
+        start = 0
+        if not text.isascii() and self.unsettled(text):
+            for word in self.words(text):
+                if self.unsettled(word[0]):
+                    yield text[start : word.start()], True
+                    yield word[0], False
+                    start = word.end()
+        yield text[start:], True
+
+
+@cache
+def splitter() -> Splitter:
+    return Splitter()
+
+
 def byte_alphabet() -> dict[str, int]:
     """Printable characters that stand for the 256 bytes in the vocabulary file."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -74,14 +125,17 @@ class TokenCounter:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.counts = PretokenCounts(self.tokenizer)
-        self.pretokens = regex.compile(SPLIT_PATTERN).findall
-        self.unsettled = regex.compile(f"[^{SETTLED}]").search
+        self.splitter = splitter()
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
+    def library_count(self, text: str) -> int:
+        return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
     def count(self, text: str) -> int:
-        if any(a in text for a in self.added) or not text.isascii() and self.unsettled(text):
-            return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        return sum(map(self.counts.__getitem__, self.pretokens(text)))
+        if any(a in text for a in self.added):
+            return self.library_count(text)
+        return sum(sum(map(self.counts.__getitem__, self.splitter.pretokens(part))) if settled else self.library_count(part)
+                   for part, settled in self.splitter.stretches(text))
 
 
 @cache

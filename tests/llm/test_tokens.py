@@ -26,6 +26,14 @@ def test_counts_and_ids_equal_the_libraries(text):
     assert encoder.encode(text).tolist() == reference.encode_ordinary(text)
 
 
+def test_most_scripts_need_no_library(monkeypatch):
+    text = "مرحبا بالعالم ٣ שלום עולם Բարեւ ಕನ್ನಡ 𝒳 = 𝔸² ₂ "
+    ids, count = reference.encode_ordinary(text), len(library.encode(text, add_special_tokens=False).ids)
+    monkeypatch.setattr(encoder, "library_ids", None)
+    monkeypatch.setattr(counter, "library_count", None)
+    assert encoder.encode(text).tolist() == ids and counter.count(text) == count
+
+
 def test_special_strings_count_as_the_library_counts_them():
     assert counter.count("a<|endoftext|>b") == 3
     assert encoder.encode("a<|endoftext|>b").tolist() == reference.encode_ordinary("a<|endoftext|>b")
