@@ -149,6 +149,30 @@ def funnel_reconciliation(summary: DataFrame) -> DataFrame:
     )
 
 
+def unexplained_loss_by_provider(stars: DataFrame, dim_cp: DataFrame) -> DataFrame:
+    """Per pair of consecutive present steps the keys whose rows do not add up, and how they differ.
+
+    VANISHED keys left no trace at the next step, APPEARED ones are there without having
+    passed, and REPEATED ones only have another number of rows.
+    """
+    rows = stars.groupBy(KEY, "checkpoint_key").agg(F.sum("fact_rows").alias("n"), _sum_if(_lost()).alias("lost"))
+    steps = dim_cp.where("step_sequence is not null").select("checkpoint_key", "step_sequence")
+    present = F.broadcast(stars.select("checkpoint_key").distinct().join(F.broadcast(steps), "checkpoint_key"))
+    pairs = present.select(F.col("checkpoint_key").alias("from_checkpoint_key"), (F.col("step_sequence") + 1).alias("next")).join(
+        present.select(F.col("checkpoint_key").alias("to_checkpoint_key"), F.col("step_sequence").alias("next")), "next").drop("next")
+    nothing = F.lit(0).cast("long")
+    sides = (rows.join(F.broadcast(pairs), F.col("checkpoint_key") == F.col("from_checkpoint_key"))
+             .select(*pairs.columns, KEY, F.col("n").alias("input"), "lost", nothing.alias("output"))
+             .unionByName(rows.join(F.broadcast(pairs), F.col("checkpoint_key") == F.col("to_checkpoint_key"))
+                          .select(*pairs.columns, KEY, nothing.alias("input"), nothing.alias("lost"), F.col("n").alias("output"))))
+    totals = sides.groupBy(*pairs.columns, KEY).agg(
+        F.sum("input").alias("input_rows"), F.sum("lost").alias("lost_rows"), F.sum("output").alias("output_rows"))
+    cause = (F.when(F.col("output_rows") == 0, "VANISHED").when(F.col("input_rows") == F.col("lost_rows"), "APPEARED")
+             .otherwise("REPEATED"))
+    return (totals.withColumn("unexplained_rows", F.col("input_rows") - F.col("lost_rows") - F.col("output_rows"))
+            .where("unexplained_rows != 0").withColumn("cause", cause))
+
+
 def reconciliation_exceptions(recon: DataFrame) -> DataFrame:
     """Transitions with non-zero unexplained loss (the contract wants none)."""
     return recon.where(F.col("unexplained_difference") != 0)
@@ -180,6 +204,16 @@ def quality_sla(recon: DataFrame) -> DataFrame:
             .orderBy(F.col("unexplained_pct").desc_nulls_last()))
 
 
+def lineage_rows(lineage: DataFrame, dim_cp: DataFrame, dim_rsn: DataFrame) -> DataFrame:
+    """Every fact row with its step, reason and owner, in no order; ``_copy`` tells equal rows apart."""
+    labelled = (lineage.join(F.broadcast(dim_cp.select("checkpoint_key", "step_sequence", "checkpoint_name")),
+                             "checkpoint_key")
+                .join(F.broadcast(dim_rsn.select("reason_key", "reason_description", "responsible_party")),
+                      "reason_key", "left")
+                .select(*LINEAGE_COLUMNS, "reason_key", "copies"))
+    return expand(labelled, position="_copy")
+
+
 def subscriber_lineage(lineage: DataFrame, dim_cp: DataFrame, dim_rsn: DataFrame) -> DataFrame:
     """Every fact row with business key, step, status, reason and owner, by key then step.
 
@@ -188,12 +222,7 @@ def subscriber_lineage(lineage: DataFrame, dim_cp: DataFrame, dim_rsn: DataFrame
     and the range partitioning of the global sort can split even the orphan
     rows collected under 'UNKNOWN' across many tasks.
     """
-    labelled = (lineage.join(F.broadcast(dim_cp.select("checkpoint_key", "step_sequence", "checkpoint_name")),
-                             "checkpoint_key")
-                .join(F.broadcast(dim_rsn.select("reason_key", "reason_description", "responsible_party")),
-                      "reason_key", "left")
-                .select(*LINEAGE_COLUMNS, "reason_key", "copies"))
-    rows = expand(labelled, position="_copy")
+    rows = lineage_rows(lineage, dim_cp, dim_rsn)
     tiebreak = F.xxhash64("reason_key", "event_status", "_copy")
     return (rows.orderBy(F.col(KEY).asc_nulls_last(), F.col("step_sequence").asc_nulls_last(), tiebreak)
             .select(*LINEAGE_COLUMNS))

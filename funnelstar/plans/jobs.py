@@ -9,20 +9,22 @@ also cut the lineage between stages.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelstar.functions.aggregates import count_where
 from funnelstar.functions.parsing import ntz_literal
 from funnelstar.operators import conform, dimensions, funnel, governance, health, reports, star
-from funnelstar.plans.store import TableStore, new_version
+from funnelstar.plans.store import TableStore, new_version, stored
 from funnelstar.sources import bronze
-from funnelstar.sources.feeds import FEEDS, FeedSet
+from funnelstar.sources.feeds import FEEDS, FeedSet, landed_files, read_landing_csv
 from funnelstar.spec import DEFAULT_SPEC, FunnelSpec
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
-AUDIT = "load_audit"
+AUDIT, LANDING_AUDIT = "load_audit", "landing_audit"
 SILVER_TABLES = ("subscriber", "automation_activity_log", "journey_status", "suppression_state", "outreach_attempt",
                  "outreach_event")
 GOLD_TABLES = ("dim_checkpoint", "dim_reason", "dim_bu_brand", "dim_subscriber", "fact_subscriber_checkpoint")
@@ -59,6 +61,52 @@ def load_bronze(store: TableStore, feeds: FeedSet, batch_key: str | None = None)
     return store.read_appended(BRONZE, AUDIT)
 
 
+def read_landed(store: TableStore, landing_dir: str, feed: str, load_ts: dt.datetime) -> tuple[DataFrame | None, list[str]]:
+    """Lines and names of a feed's landed files that no committed load has audited yet."""
+    spark, spec = store.spark, FEEDS[feed]
+    try:
+        files = landed_files(spark, f"{landing_dir.rstrip('/')}/{feed}")
+    except AnalysisException:  # nothing of this feed has landed yet
+        return None, []
+    audit = store.read_appended(BRONZE, AUDIT)
+    if audit is not None:
+        files = files.join(audit.where(F.col("target_table") == spec.raw_table).select("source_file"), "source_file", "left_anti")
+    new = files.collect()
+    parts = [read_landing_csv(spark, paths, feed, load_ts, multi_line) for multi_line in (False, True)
+             if (paths := [f.path for f in new if f.multi_line == multi_line])]
+    if not parts:
+        return None, []
+    return stored(reduce(DataFrame.unionByName, parts), f"landed-{feed}"), [f.source_file for f in new]
+
+
+def load_landed(store: TableStore, landing_dir: str, load_ts: dt.datetime | None = None) -> DataFrame:
+    """Load the delivered CSV files of all feeds from ``<landing_dir>/<feed>/`` into the typed raw tables.
+
+    A file with an invalid typed value is skipped whole. Files loaded or skipped before
+    are left alone, so the job can run again at any time. Returns one audit row per landed
+    file, with the number of its values that were filled.
+    """
+    stamp = load_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    tables, audits = {}, []
+    for name, spec in FEEDS.items():
+        lines, names = read_landed(store, landing_dir, name, stamp)
+        if lines is None:
+            continue
+        filled = sum((F.col(c).isNotNull().cast("long") for c in spec.fields), F.lit(0).cast("long"))
+        values = lines.groupBy("source_file").agg(F.sum(filled).alias("filled"))
+        listed = store.spark.createDataFrame([(n,) for n in names], "source_file string")
+        loaded = F.coalesce(F.col("load_status") != bronze.SKIPPED, F.lit(True))
+        tables[spec.raw_table] = bronze.raw_table(lines, spec)
+        audits.append(listed.join(bronze.feed_audit(lines, spec), "source_file", "left").join(values, "source_file", "left").select(
+            "source_file", F.lit(spec.raw_table).alias("target_table"), F.coalesce("rows_loaded", F.lit(0).cast("long")).alias("rows_loaded"),
+            F.when(loaded, F.coalesce("filled", F.lit(0))).otherwise(0).cast("long").alias("filled_values"),
+            F.coalesce("load_status", F.lit(bronze.SUCCESS)).alias("load_status"), ntz_literal(stamp).alias("load_timestamp")))
+    if audits:
+        audit = stored(reduce(DataFrame.unionByName, audits), "landing-audit")
+        store.append(BRONZE, new_version(), {**tables, AUDIT: audit.drop("filled_values"), LANDING_AUDIT: audit})
+    return store.read_appended(BRONZE, LANDING_AUDIT)
+
+
 def load_feed(store: TableStore, feeds: FeedSet, name: str) -> DataFrame:
     """Append one feed's not-yet-loaded files to its raw table; returns the raw table."""
     lines, spec, audit = feeds.lines(name), FEEDS[name], store.read_appended(BRONZE, AUDIT)

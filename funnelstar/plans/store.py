@@ -75,11 +75,11 @@ class TableStore:
          .write.mode("append").parquet(f"{self.root}/_commits"))
 
     # Replaced layers --------------------------------------------------------------------------
-    def publish(self, layer: str, tables: dict[str, DataFrame]) -> str:
+    def publish(self, layer: str, tables: dict[str, DataFrame], partition_by: str | None = None) -> str:
         """Write a complete new version of the layer's tables, then make them visible together."""
         version = new_version()
         for name, df in tables.items():
-            df.write.parquet(f"{self.root}/{layer}/{name}/{version}")
+            df.write.parquet(f"{self.root}/{layer}/{name}/{version}", partitionBy=partition_by)
         self._commit(layer, version, version, list(tables))
         return version
 
@@ -87,9 +87,13 @@ class TableStore:
         """The table in the newest committed version of the layer that holds it, else None."""
         for c in reversed(self.commits(layer)):
             if name in c.tables.split(","):
-                return self.spark.read.parquet(f"{self.root}/{layer}/{name}/{c.version}")
+                return self.read_version(layer, name, c.version)
         return None
 
+    def read_version(self, layer: str, name: str, version: str) -> DataFrame:
+        """The table as one committed version of the layer holds it."""
+        return self.spark.read.parquet(f"{self.root}/{layer}/{name}/{version}")
+
     # Appended layers --------------------------------------------------------------------------
     def append(self, layer: str, batch_key: str, tables: dict[str, DataFrame]) -> bool:
         """Add one batch of rows to each table; False (and nothing written) if the batch is already committed."""

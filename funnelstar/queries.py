@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelstar.operators import conform, funnel, governance, health, insights, reports, star
+from funnelstar.operators import (conform, deliveries, eligibility, funnel, governance, health, insights, reports,
+                                  star)
 from funnelstar.operators.conform import KEY
-from funnelstar.plans import jobs
+from funnelstar.plans import jobs, semantic
 from funnelstar.plans.funnel_plan import FunnelPlan
 from funnelstar.plans.store import TableStore
 from funnelstar.sources import bronze
@@ -297,6 +298,50 @@ def roster_history(spark: SparkSession, base_dir: str, store_root: str | None =
     return store.read("history", "roster_history")
 
 
+def _history_of(feeds: FeedSet) -> DataFrame:
+    return insights.roster_history(feeds.raw("hcp_roster"))
+
+
+def gate_replay(spark: SparkSession, base_dir: str, as_of: dt.datetime = dt.datetime(2026, 10, 1)) -> DataFrame:
+    """The eligibility gates as they stood for every provider at ``as_of``."""
+    feeds = _feeds(spark, base_dir)
+    return eligibility.gate_replay(_history_of(feeds), feeds.lines("list_memberships"), as_of)
+
+
+def eligibility_movement(spark: SparkSession, base_dir: str, dates=eligibility.MONTH_STARTS) -> DataFrame:
+    """How many providers moved from which eligibility state to which between dates."""
+    feeds = _feeds(spark, base_dir)
+    return eligibility.eligibility_movement(_history_of(feeds), feeds.lines("list_memberships"), dates)
+
+
+def eligibility_rule_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which eligibility rules exclude the same providers."""
+    feeds = _feeds(spark, base_dir)
+    return eligibility.eligibility_rule_overlap(feeds.lines("hcp_roster"), feeds.lines("list_memberships"))
+
+
+def sends_against_consent(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Emails sent to providers who at that time must not have been contacted."""
+    feeds = _feeds(spark, base_dir)
+    return eligibility.sends_against_consent(_history_of(feeds), feeds.raw("send_log"), feeds.raw("unsub_log"))
+
+
+def redelivered_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files that were delivered before under another name."""
+    return deliveries.redelivered_files(_feeds(spark, base_dir))
+
+
+def orphan_key_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Event keys unknown to the roster, their cost and the roster key each probably stands for."""
+    return deliveries.orphan_key_matches(_plan(spark, base_dir).inputs)
+
+
+def unexplained_loss_by_provider(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The providers behind each unexplained difference between funnel steps."""
+    p = _plan(spark, base_dir)
+    return reports.unexplained_loss_by_provider(p.stars, p.dim_checkpoint)
+
+
 # Governance -------------------------------------------------------------------------------
 
 def mask_npi(spark: SparkSession, base_dir: str, role: str = "DATA_ANALYST") -> DataFrame:
@@ -445,15 +490,30 @@ def gold_star_refresh(spark: SparkSession, base_dir: str, store_root: str | None
     return jobs.refresh_gold(store)
 
 
-def reconciliation_publish(spark: SparkSession, base_dir: str, as_of: dt.datetime = health.DEFAULT_AS_OF,
-                           store_root: str | None = None) -> DataFrame:
-    """Store the step-to-step reconciliation of the current star, stamped with ``as_of``."""
+def _star_store(spark: SparkSession, base_dir: str, store_root: str | None) -> TableStore:
+    """The given store, or a new one with the star built from the feeds."""
     store = _store(spark, store_root)
-    if store.read(jobs.GOLD, "fact_subscriber_checkpoint") is None:
+    if store.read(jobs.GOLD, semantic.FACT) is None:
         jobs.load_bronze(store, _feeds(spark, base_dir))
         jobs.refresh_silver(store)
         jobs.refresh_gold(store)
-    return jobs.publish_reconciliation(store, as_of)
+    return store
+
+
+def semantic_refresh(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Publish the nine business reports from the stored star; row count per report."""
+    return semantic.publish_reports(_star_store(spark, base_dir, store_root))
+
+
+def lineage_publish(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Store every provider's lineage for quick lookups; lineage rows per provider."""
+    return semantic.publish_lineage(_star_store(spark, base_dir, store_root))
+
+
+def reconciliation_publish(spark: SparkSession, base_dir: str, as_of: dt.datetime = health.DEFAULT_AS_OF,
+                           store_root: str | None = None) -> DataFrame:
+    """Store the step-to-step reconciliation of the current star, stamped with ``as_of``."""
+    return jobs.publish_reconciliation(_star_store(spark, base_dir, store_root), as_of)
 
 
 def monthly_retention_pass(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:

@@ -97,23 +97,36 @@ def read_feed(spark: SparkSession, base_dir: str, feed: str) -> DataFrame:
     return spark.read.schema(table_schema(spec)).parquet(f"{base_dir.rstrip('/')}/{feed}.parquet")
 
 
-def read_landing_csv(spark: SparkSession, path: str, feed: str, load_ts=None) -> DataFrame:
+def read_landing_csv(spark: SparkSession, path: str | list[str], feed: str, load_ts=None, multi_line: bool = True) -> DataFrame:
     """Lines of landed CSV files of one feed.
 
     Fields bind by position to the declared order: one header row, optional
     double quotes, empty as null; short rows are padded with nulls and long
     rows cut. ``source_file`` is the file name, and ``load_ts`` the given load
-    time or else the file's modification time.
+    time or else the file's modification time. Files without line breaks inside
+    quotes can be read with ``multi_line`` off, and then by several tasks each.
     """
     spec = FEEDS[feed]
     df = (spark.read.schema(line_schema(spec))
-          .option("header", True).option("mode", "PERMISSIVE").option("multiLine", True)
+          .option("header", True).option("mode", "PERMISSIVE").option("multiLine", multi_line)
           .option("escape", '"').option("enforceSchema", True)
           .csv(path))
     from funnelstar.functions.parsing import ntz_literal, utc_wall_clock
     stamp = (ntz_literal(load_ts) if load_ts is not None
              else utc_wall_clock(F.col("_metadata.file_modification_time")))
-    return df.select(*spec.fields, F.col("_metadata.file_name").alias("source_file"), stamp.alias("load_ts"))
+    return df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in spec.fields],
+                     F.col("_metadata.file_name").alias("source_file"), stamp.alias("load_ts"))
+
+
+def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files in a feed's landing folder, and whether a quoted value of theirs runs over a line break.
+
+    It does exactly if some line of the file holds an odd number of quotes. The text is
+    read line by line for that, so a large file is shared out among tasks.
+    """
+    quotes = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
+    return (spark.read.text(folder).select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("source_file"))
+            .groupBy("path", "source_file").agg(F.max(quotes % 2 == 1).alias("multi_line")))
 
 
 class FeedSet:
