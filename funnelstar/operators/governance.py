@@ -75,6 +75,23 @@ def governed_subscriber_view(subscriber: DataFrame, role: str,
     return scoped.select(*cols)
 
 
+def governed_tables(raw_roster: DataFrame, raw_accounts: DataFrame, subscriber: DataFrame, dim_subscriber: DataFrame, role: str,
+                    grants: Iterable[tuple[str, str]] = DEFAULT_GRANTS) -> dict[str, tuple[DataFrame, str]]:
+    """Every policy-bound table whole, as ``role`` may see it, with the name of its masked column.
+
+    Column ``_stored`` keeps the value before masking; drop it before handing a table out.
+    """
+    def shown(table: DataFrame, column: str, mask) -> tuple[DataFrame, str]:
+        value = mask(F.col(column), role).alias(column, metadata={"classification": PII})
+        return table.select(*[value if c == column else F.col(c) for c in table.columns], F.col(column).alias("_stored")), column
+    return {
+        "raw_hcp_subscriber": shown(raw_roster, "npi", mask_npi),
+        "raw_subscribers": shown(raw_accounts, "email_address", mask_email),
+        "subscriber": shown(filter_by_grants(subscriber, role, grants), "npi", mask_npi),
+        "dim_subscriber": shown(dim_subscriber, "npi", mask_npi),
+    }
+
+
 def policy_coverage(spark: SparkSession, bindings: Iterable[tuple[str, str, str]] = DEFAULT_BINDINGS,
                     required: Iterable[tuple[str, str, str]] = REQUIRED_BINDINGS) -> DataFrame:
     """Every distinct binding in force or required, and whether it is attached."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelstar.functions.aggregates import count_where
 from funnelstar.operators import funnel
+from funnelstar.operators.asof import latest_state
 from funnelstar.operators.conform import KEY, latest_per_key
 from funnelstar.sources.feeds import FEEDS
 from funnelstar.spec import DEFAULT_SPEC, EXCLUDED_STATUSES, FAILED_STATUSES, PASSED_STATUSES, FunnelSpec
@@ -41,19 +42,12 @@ def distinct_events(raw: DataFrame, feed: str) -> DataFrame:
 def jobs_of_unsubscribes(unsubs: DataFrame, sends: DataFrame) -> DataFrame:
     """Each unsubscribe with the job of the latest send to its key at or before its time.
 
-    Only sends to keys that unsubscribed are sorted, so the QA inbox with its
-    copy of every send drops out before.
+    Only sends to keys that unsubscribed are looked at. The QA inbox is one of them and
+    has a copy of every send, so no key's sends are ordered in one task.
     """
-    wanted = unsubs.where(F.col(KEY).isNotNull()).select(KEY)
-    send = sends.join(wanted, KEY, "left_semi").where("event_date is not null").select(
-        KEY, F.col("event_date").alias("at"), F.struct(F.col("event_date"), "job_id").alias("send"), F.lit(False).alias("leaves"))
-    leave = unsubs.select(KEY, F.col("unsub_date_utc").alias("at"), F.lit(None).cast(send.schema["send"].dataType).alias("send"),
-                          F.lit(True).alias("leaves"))
-    before = Window.partitionBy(KEY).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    keyed = send.unionByName(leave.where(F.col(KEY).isNotNull() & F.col("at").isNotNull()))
-    found = keyed.withColumn("latest", F.max("send").over(before)).where("leaves").select(KEY, F.col("latest.job_id").alias("job_id"))
-    loose = leave.where(F.col(KEY).isNull() | F.col("at").isNull()).select(KEY, F.lit(None).cast("string").alias("job_id"))
-    return found.unionByName(loose)
+    wanted = unsubs.where(F.col(KEY).isNotNull()).select(KEY).distinct()
+    sent = sends.join(wanted, KEY, "left_semi").select(KEY, "event_date", "job_id")
+    return latest_state(unsubs, "unsub_date_utc", sent, "event_date", KEY).select(KEY, F.col("state.job_id").alias("job_id"))
 
 
 def engagement_by_job(sends: DataFrame, opens: DataFrame, clicks: DataFrame, unsubs: DataFrame) -> DataFrame:

@@ -142,6 +142,15 @@ def anonymize_bronze_roster(store: TableStore) -> DataFrame:
                          lambda roster: governance.anonymize_unsubscribed(roster, accounts))
 
 
+def publish_extracts(store: TableStore, tables: dict[str, tuple[DataFrame, str]], role: str) -> DataFrame:
+    """Write the governed tables of a role; per table its rows and how many values the masks changed."""
+    kept = {name: (stored(table, f"governed-{name}"), column) for name, (table, column) in tables.items()}
+    store.publish(f"extracts_{role}", {name: table.drop("_stored") for name, (table, _) in kept.items()})
+    return reduce(DataFrame.unionByName, [
+        table.agg(F.count(F.lit(1)).alias("visible_rows"), count_where(~F.col(column).eqNullSafe(F.col("_stored"))).alias("masked_values"))
+        .select(F.lit(name).alias("table_name"), "visible_rows", "masked_values") for name, (table, column) in kept.items()])
+
+
 def refresh_silver(store: TableStore, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """Rebuild the six conformed tables from the committed raw tables; row count per table."""
     sends, bounces = raw(store, "send_log"), raw(store, "bounce_log")

@@ -1,8 +1,9 @@
 """Named funnel queries over a folder of feed tables.
 
 Each function takes a session and the folder holding the feed tables
-(``<folder>/<feed>.parquet``) and returns a lazy DataFrame; the caller decides
-when to collect or write it. Parameters (role, key, as_of, ...) have the
+(``<folder>/<feed>.parquet``) and returns a DataFrame; the caller decides when to
+collect or write it. Building one can already run small jobs, which write lists of
+rejected files and other intermediate tables to the session's checkpoint folder. Parameters (role, key, as_of, ...) have the
 defaults the product uses every day.
 """
 
@@ -366,6 +367,14 @@ def governed_subscriber_view(spark: SparkSession, base_dir: str, role: str = "BR
     return governance.governed_subscriber_view(_plan(spark, base_dir).subscriber, role, grants)
 
 
+def governed_extracts(spark: SparkSession, base_dir: str, role: str = "DATA_ANALYST", grants=governance.DEFAULT_GRANTS,
+                      store_root: str | None = None) -> DataFrame:
+    """Write every policy-bound table as ``role`` may see it; rows and masked values per table."""
+    p = _plan(spark, base_dir)
+    tables = governance.governed_tables(p.feeds.raw("hcp_roster"), p.feeds.raw("email_accounts"), p.subscriber, p.dim_subscriber, role, grants)
+    return jobs.publish_extracts(_store(spark, store_root), tables, role)
+
+
 def policy_coverage(spark: SparkSession, base_dir: str, bindings=governance.DEFAULT_BINDINGS,
                     required=governance.REQUIRED_BINDINGS) -> DataFrame:
     """Policy bindings in force and whether each required one is attached."""
