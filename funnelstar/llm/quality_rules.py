@@ -40,7 +40,7 @@ BOILERPLATE = re.compile(
 
 OUTPUT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "kept_words long, base_failed boolean, kept boolean, clean_text string"
+    "base_failed boolean, kept boolean, kept_words long, clean_text string"
 )
 
 
@@ -109,7 +109,7 @@ def judge(block: pa.RecordBatch) -> list[pa.Array]:
     failed = (n_words < LEAST_WORDS) | (repeated > MOST_REPEATED * n_words)
     kept_words = np.array(kept_words)
     kept = ~failed & (kept_words >= LEAST_KEPT * n_words)
-    return [pa.array(x) for x in (n_words, chars, symbols, np.array(repeats), repeated, kept_words, failed, kept, cleaned)]
+    return [pa.array(x) for x in (n_words, chars, symbols, np.array(repeats), repeated, failed, kept, kept_words, cleaned)]
 
 
 def apply_rules(docs: DataFrame, columns: str = "doc_id long") -> DataFrame:

@@ -15,6 +15,10 @@ BEFORE_HASHES = ["commit", "sha256:", "checksum", "revision", "md5 of", "etag:",
 BEFORE_OTHERS = ["the", "see", "in", "call", "file", "import", "la", "der", "open", "module"]
 AFTER = ["and", "the", "for", "", "in", "de", "on", "with", "und", "to"]
 PLACEHOLDERS = ["your_api_key_here_1", "xxxxxxxxxxxxxxxx1", "1234567890abcdef", "changeme_changeme1", "0000000000000000a", "example_token_123"]
+NAMES = ["password =", "secret:", "token =", "passwd:", "api_key =", 'export PASSWORD=', "pwd =", "credentials:"]
+PLAIN_VALUES = ["required", "optional", "changeme", "string", "example", "your_password", "password", "forgotten", "username", "settings",
+                "invalid", "expired", "<hidden>", "********", "xxxxxxxx", "disabled", "stored", "missing"]
+PASSWORD_WORDS = ["summer", "dragon", "monkey", "sunshine", "shadow", "master", "tiger", "winter", "falcon", "purple", "coffee", "silver"]
 PARTS = ["user", "config", "module", "test", "order", "report", "main", "index", "data", "image", "client", "service"]
 
 
@@ -43,6 +47,10 @@ def labelled_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         (False, _pick(PLACEHOLDERS, 10), BEFORE_SECRETS),
         (True, F.substring(hexadecimal, 1, 32), BEFORE_SECRETS[:7]),
         (False, F.regexp_replace(F.substring(hexadecimal, 1, 32), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5"), BEFORE_HASHES),
+        (True, F.substring(_random(4), 1, 10), NAMES),
+        (False, _pick(PLAIN_VALUES, 13), NAMES),
+        (True, F.concat(_pick(PASSWORD_WORDS, 14), number), NAMES),
+        (False, hexadecimal, ["commit=", "git commit", "sha256=", "revision=", "checksum="]),
     ]
     kind = F.pmod(F.col("id"), F.lit(len(kinds))).cast("int")
     row = F.array(*[

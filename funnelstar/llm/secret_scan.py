@@ -1,7 +1,8 @@
-"""Credentials in documents: long mixed tokens, judged by a random forest.
+"""Credentials in documents: long mixed tokens and named values, judged by a random forest.
 
-Any run of 16 or more key characters with letters and digits is a finding. Most
-kinds of text also hold harmless ones (checksums, paths, identifiers), so a
+Any run of 16 or more key characters with letters and digits is a finding, and so is
+any shorter value given to a credential's name, as in `password = ...`. Most kinds of
+text also hold harmless ones (checksums, paths, identifiers, placeholders), so a
 forest trained on labelled findings decides by length, changes between kinds of
 characters, how much of it dictionary words cover, whether it is part of a path,
 and the words next to it. Everything runs as DataFrame expressions.
@@ -21,7 +22,8 @@ from funnelstar.llm.secret_examples import labelled_findings
 from funnelstar.llm.words import identified
 
 LEAST_LENGTH = 16
-FINDING = r"[A-Za-z0-9_+/=-]{16,}"
+LEAST_VALUE = 6
+FINDING = r"[A-Za-z0-9_+/-]{16,}={0,2}"
 BLANKS = r"[\x20\x09-\x0D]+"
 TREES, DEPTH, SEED = 30, 7, 11
 THRESHOLD = 0.5
@@ -40,23 +42,38 @@ section server service session set setting size source spec src start state stat
 template test text time title token tool track type update upload url user value version video view web widget window www your
 """.split()
 CREDENTIAL_NAMES = r"(?i)token|secret|api.?key|access.?key|private.?key|passw|auth|bearer|credential"
+#: The last word of a text is a short value given to a credential's name.
+NAMED_VALUE = r"""(?i)(?:token|secret|api.?key|access.?key|private.?key|passw\w*|pwd|credentials?)["']?\s*[=:]\s*["']?([^\s"'=:,;()<>]{6,15})["',;.)]*$"""
 HASH_NAMES = r"(?i)commit|sha\d*|md5|checksum|revision|etag|digest|uuid|guid|hash|merged|build"
 
 FEATURES = ["length", "changes", "kinds", "digits", "covered", "slashes", "separators", "distinct", "credential", "hash"]
 
 
 def findings(texts: DataFrame) -> DataFrame:
-    """Columns id, version, at (word number), before, found, after for the texts of `identified`."""
+    """Columns id, version, at (word number), before, found, after for the texts of `identified`.
+
+    A name that is given a value in the same word, as in `name=value`, belongs to `before`.
+    """
     words = texts.select("id", "version", F.split("text", BLANKS).alias("words"))
-    word = words.select("id", "version", "words", F.posexplode("words").alias("at", "word")).where(
-        (F.length("word") >= LEAST_LENGTH) & F.col("word").rlike("[0-9]") & F.col("word").rlike(FINDING)
-    )
-    beside = lambda *steps: F.concat_ws(" ", *[F.get("words", F.col("at") + step) for step in steps])
-    return word.select(
-        "id", "version", "at", beside(-2, -1).alias("near"), "word", beside(1).alias("after"),
-        F.explode(F.regexp_extract_all("word", F.lit(f"({FINDING})"), 1)).alias("found"),
-    ).where(F.col("found").rlike("[0-9]") & F.col("found").rlike("[A-Za-z]")).select(
-        "id", "version", "at", F.concat_ws(" ", "near", F.expr("substring_index(word, found, 1)")).alias("before"), "found", "after"
+
+    def beside(at: Column, *steps: int) -> Column:
+        return F.concat_ws(" ", *[F.get("words", at + step) for step in steps])
+
+    def may_hold_one(at: Column) -> Column:
+        word, named = F.get("words", at), beside(at, -2, -1, 0)
+        mixed = (F.length(word) >= LEAST_LENGTH) & word.rlike("[0-9]") & word.rlike(FINDING)
+        return (F.length(word) >= LEAST_VALUE) & (mixed | (named.rlike("[=:]") & named.rlike(NAMED_VALUE)))
+
+    at = F.col("at")
+    # Places are chosen before the explode, so that no row is made for the other words of a long text.
+    places = words.select("id", "version", "words", F.explode(F.filter(F.transform("words", lambda _, i: i), may_hold_one)).alias("at"))
+    long = F.filter(F.regexp_extract_all("word", F.lit(f"({FINDING})"), 1), lambda x: x.rlike("[0-9]") & x.rlike("[A-Za-z]"))
+    value = F.regexp_extract(F.concat_ws(" ", "near", "word"), NAMED_VALUE, 1)
+    return (
+        places.select("id", "version", "at", beside(at, -2, -1).alias("near"), F.get("words", at).alias("word"), beside(at, 1).alias("after"))
+        .withColumn("found", F.when(F.size(long) > 0, long).when(value != "", F.array(value)))
+        .select("id", "version", "at", "near", "word", "after", F.explode("found").alias("found"))
+        .select("id", "version", "at", F.concat_ws(" ", "near", F.expr("substring_index(word, found, 1)")).alias("before"), "found", "after")
     )
 
 

@@ -21,6 +21,15 @@ def test_held_out_accuracy(spark, model):
     assert len(rows) > 1000 and (rows.secret == rows.truth).mean() > 0.97
 
 
+def test_names_belong_to_the_context(spark, model):
+    # Made-up values.
+    texts = {f"commit={TOKEN}": f"commit={TOKEN}", f"git commit {TOKEN}": f"git commit {TOKEN}", f"export GITHUB_TOKEN={TOKEN}": "export GITHUB_TOKEN=[SECRET]",
+             "password = hunter22": "password = [SECRET]", 'set "password": "hunter22", then': 'set "password": "[SECRET]", then',
+             "the password: required": "the password: required", "Token: optional": "Token: optional"}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in mask_secrets(docs, model).orderBy("doc_id").collect()] == list(texts.values())
+
+
 def test_secrets_are_masked_and_look_alikes_stay(spark, model, odd_docs, no_docs):
     docs = [(1, f'call token = "{TOKEN}" twice {TOKEN}.'), (2, f"merged in commit {TOKEN} today"), (3, "see file src/main/config/index12"), (4, None)]
     masked = {r.doc_id: r.text for r in mask_secrets(spark.createDataFrame(docs, "doc_id long, text string"), model).collect()}
