@@ -39,7 +39,7 @@ ABSORBED_PERCENT = 80
 TOP = 2000
 UNKNOWN_LANGUAGE = "und"
 #: Words of a shard; its index takes about 200 bytes a word.
-SHARD_WORDS = 500_000
+SHARD_WORDS = 300_000
 #: Bits of a map of frequent words or pairs: 8 MB, however large the corpus.
 MAP_BITS = 26
 
