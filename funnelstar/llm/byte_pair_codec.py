@@ -31,9 +31,9 @@ from funnelstar.llm.token_counts import SPLIT_PATTERN, splitter
 
 #: What a Python process keeps between texts and tasks, some 200 MB at most: states of about
 #: 600 bytes, pairs of tokens and pieces of about 200 bytes each.
-MOST_STATES = 200_000
+#: Half of them take half the memory, and rare text more time.
+KEPT_STATES = 200_000
 KEPT_PAIRS = 50_000
-KEPT_PIECES = 200_000
 #: Pieces of so many bytes are seldom met again.
 LONG_PIECE = 100
 DECODE_CHUNK = 4096
@@ -72,8 +72,8 @@ class Transducer:
 
     START = ((b"", (), b""),)
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
+    def __init__(self, ranks: dict[bytes, int], most_states: int = KEPT_STATES):
+        self.ranks, self.most_states = ranks, most_states
         self.joined: dict[bytes, list[bytes]] = {}
         self.known: dict[tuple[bytes, bytes], bool] = {}
         #: For each proper beginning of a token, the earliest rank at which its first byte is joined to the right.
@@ -169,7 +169,7 @@ class Transducer:
         return step
 
     def run(self, piece: bytes) -> bytes:
-        if len(self.states) > MOST_STATES:
+        if len(self.states) > self.most_states:
             self.reset()
         state, out, steps = 0, [], self.steps
         for byte in piece:
@@ -186,8 +186,8 @@ class Pieces(dict):
     frequent pieces stay while rare ones go.
     """
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks, self.transducer, self.older = ranks, Transducer(ranks), {}
+    def __init__(self, ranks: dict[bytes, int], most: int):
+        self.ranks, self.transducer, self.older, self.most = ranks, Transducer(ranks, most), {}, most
 
     def __missing__(self, piece: str) -> bytes:
         ids = self.older.get(piece)
@@ -196,7 +196,7 @@ class Pieces(dict):
             ids = packed(self.ranks[raw]) if raw in self.ranks else self.transducer.run(raw)
             if len(raw) >= LONG_PIECE:
                 return ids
-        if len(self) >= KEPT_PIECES // 2:
+        if len(self) >= self.most // 2:
             self.older = dict(self)
             self.clear()
         self[piece] = ids
@@ -206,9 +206,9 @@ class Pieces(dict):
 class Encoder:
     """Encodes texts without special tokens; words with unsettled characters go to the tokenizer library."""
 
-    def __init__(self, ranks_path: str):
+    def __init__(self, ranks_path: str, kept: int = KEPT_STATES):
         ranks = read_ranks(ranks_path)
-        self.pieces = Pieces(ranks)
+        self.pieces = Pieces(ranks, kept)
         self.splitter = splitter()
         self.library = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
@@ -223,9 +223,9 @@ class Encoder:
 
 
 @cache
-def encoder(ranks_path: str) -> Encoder:
+def encoder(ranks_path: str, kept: int = KEPT_STATES) -> Encoder:
     """One encoder per Python process: what it has learnt serves the next task too, within fixed limits."""
-    return Encoder(ranks_path)
+    return Encoder(ranks_path, kept)
 
 
 def decode_stream(ids: Iterable[np.ndarray], tokens: list[bytes]) -> Iterator[str]:
@@ -270,12 +270,15 @@ def decode_column(docs: DataFrame, ranks_path: str, ids: str = "ids", name: str
     return docs.withColumn(name, decoded(F.col(ids)))
 
 
-def round_trip(docs: DataFrame, ranks_path: str, text: str = "text", name: str = "coded") -> DataFrame:
-    """Add a struct of the token ids and the text decoded from them, made in one Python process per task."""
+def round_trip(docs: DataFrame, ranks_path: str, text: str = "text", name: str = "coded", kept: int = KEPT_STATES) -> DataFrame:
+    """Add a struct of the token ids and the text decoded from them, made in one Python process per task.
+
+    Each process keeps up to `kept` states and as many pieces of text for its next tasks.
+    """
 
     @F.arrow_udf("struct<ids:array<int>,decoded:string>")
     def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = encoder(ranks_path)
+        known = encoder(ranks_path, kept)
         tokens = list(known.pieces.ranks)
         for texts in batches:
             ids = [known.encode(t.as_py() or "") for t in texts]

@@ -47,9 +47,8 @@ def test_transducer_equals_merging(parts):
     assert encoder.pieces.transducer.run(piece) == ids
 
 
-def test_transducer_starts_over_when_it_has_too_many_states(monkeypatch):
-    monkeypatch.setattr("funnelstar.llm.byte_pair_codec.MOST_STATES", 5)
-    small = Transducer({bytes([b]): b for b in range(256)} | {b"ab": 256, b"abc": 257, b"bc": 258})
+def test_transducer_starts_over_when_it_has_too_many_states():
+    small = Transducer({bytes([b]): b for b in range(256)} | {b"ab": 256, b"abc": 257, b"bc": 258}, 5)
     for _ in range(5):
         assert small.run(b"abcab") == small.run(b"abc") + small.run(b"ab")
 
