@@ -24,6 +24,8 @@ from funnelstar.llm.toxicity import add_severity, fit_labels
 BATCH_ROWS = "1000"
 #: Of documents that share this part of their word 5-grams or more, in percent, the corpus needs only one.
 REDUNDANT_PERCENT = 80
+#: States the encoder keeps. Its Python processes serve the other stages too, so it takes half its usual memory.
+ENCODER_STATES = 100_000
 
 
 def long_rows(spark: SparkSession) -> None:
@@ -58,7 +60,7 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to exactly its text."""
     long_rows(spark)
-    coded = round_trip(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    coded = round_trip(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), kept=ENCODER_STATES)
     return coded.select(
         "doc_id", "lang", "source", F.col("coded.ids").alias("ids"), F.size("coded.ids").cast("long").alias("n_tokens"),
         (F.col("coded.decoded") == F.coalesce("text", F.lit(""))).alias("exact"),
