@@ -28,6 +28,7 @@ GRADES = 4
 SAMPLE_ROWS = 10_000
 #: A feature must mark this many toxic texts, and be so many times more common in them than in clean ones.
 LEAST_TEXTS, LEAST_RATIO = 3, 30
+#: The model takes the features that mark most toxic texts, up to so many. 4,000 labelled texts gave 185.
 MOST_FEATURES = 4_000
 BEGINNINGS = (4, 5, 6)
 STEPS, STEP_SIZE, SHRINK = 1500, 0.05, 1e-5
@@ -75,6 +76,18 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
     return saved(docs.select("id", "text").join(small(chosen), "id").select("text", "grade"), "labelled-texts")
 
 
+def class_weights(labels: DataFrame, y: np.ndarray) -> np.ndarray:
+    """Weight of each sampled text, so that clean and toxic ones count by their share of all labels.
+
+    Both sides are sampled up to the same bound. With these weights a chance means the same
+    however many labels there are.
+    """
+    counts = labels.agg(F.count_if(F.col("grade") == 0), F.count_if(F.col("grade") > 0)).first()
+    toxic = y > 0
+    weights = np.where(toxic, counts[1] / max(toxic.sum(), 1), counts[0] / max((~toxic).sum(), 1))
+    return weights / weights.sum()
+
+
 def marking_features(sample: DataFrame) -> np.ndarray:
     """Hashes of the features that are far more common in toxic than in clean texts."""
 
@@ -130,6 +143,7 @@ def fit(docs: DataFrame, labels: DataFrame, grades: int = GRADES) -> Model:
     if not len(known) or not rows:
         return Model(known[:0], np.zeros(0), np.full(grades - 1, 50.0))
     y = np.array([row.grade for row in rows])
+    weights = class_weights(labels.where("id is not null"), y)
     text = np.repeat(np.arange(len(rows)), [len(row.places) for row in rows])
     place = np.array([p for row in rows for p in row.places], np.int64)
     value = np.log1p(np.array([c for row in rows for c in row.counts], float))
@@ -137,7 +151,7 @@ def fit(docs: DataFrame, labels: DataFrame, grades: int = GRADES) -> Model:
         amount = np.bincount(text, value, len(rows))
         cuts = np.quantile(amount[y == 1], np.arange(1, grades - 1) / (grades - 1))
         y = np.where(y == 1, 1 + np.searchsorted(cuts, amount, side="left"), 0)
-    return descend(text, place, value, np.minimum(y, grades - 1), known, grades)
+    return descend(text, place, value, np.minimum(y, grades - 1), weights, known, grades)
 
 
 def fit_labels(docs: DataFrame, labels: DataFrame) -> Model:
@@ -146,8 +160,10 @@ def fit_labels(docs: DataFrame, labels: DataFrame) -> Model:
     return fit(docs.select(F.col("doc_id").alias("id"), "text"), grades)
 
 
-def descend(text: np.ndarray, place: np.ndarray, value: np.ndarray, y: np.ndarray, known: np.ndarray, grades: int) -> Model:
-    """Minimise the ordinal log loss by gradient steps of adaptive size."""
+def descend(
+    text: np.ndarray, place: np.ndarray, value: np.ndarray, y: np.ndarray, weights: np.ndarray, known: np.ndarray, grades: int
+) -> Model:
+    """Minimise the weighted ordinal log loss by gradient steps of adaptive size."""
     n = len(known)
     state = np.concatenate([np.full(n, 0.1), np.arange(1, grades, dtype=float)])
     mean, square = np.zeros_like(state), np.zeros_like(state)
@@ -156,9 +172,12 @@ def descend(text: np.ndarray, place: np.ndarray, value: np.ndarray, y: np.ndarra
         edges = np.concatenate([[-50.0], state[n:], [50.0]])
         upper, lower = (1 / (1 + np.exp(np.clip(score - edges[y + k], -50, 50))) for k in (1, 0))
         chance = np.maximum(upper - lower, 1e-9)
-        by_weight = np.bincount(place, value * (1 - upper - lower)[text], n) / len(y) + SHRINK * state[:n]
-        by_edge = np.bincount(y, lower * (1 - lower) / chance, grades)[1:] - np.bincount(y, upper * (1 - upper) / chance, grades)[:-1]
-        slope = np.concatenate([by_weight, by_edge / len(y)])
+        by_weight = np.bincount(place, value * (weights * (1 - upper - lower))[text], n) + SHRINK * state[:n]
+        by_edge = (
+            np.bincount(y, weights * lower * (1 - lower) / chance, grades)[1:]
+            - np.bincount(y, weights * upper * (1 - upper) / chance, grades)[:-1]
+        )
+        slope = np.concatenate([by_weight, by_edge])
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         state -= STEP_SIZE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
         state[:n] = np.maximum(state[:n], 0)
