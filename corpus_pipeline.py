@@ -21,11 +21,11 @@ from funnelstar.llm.toxicity import add_severity, fit_labels
 
 
 #: Rows handed to Python at a time. Documents are long, and Spark's usual 10,000 would take much memory.
-BATCH_ROWS = "1000"
+BATCH_ROWS = "200"
 #: Of documents that share this part of their word 5-grams or more, in percent, the corpus needs only one.
 REDUNDANT_PERCENT = 80
-#: States the encoder keeps. Its Python processes serve the other stages too, so it takes half its usual memory.
-ENCODER_STATES = 100_000
+#: States the encoder keeps. Its Python processes serve the other stages too, so it takes a third of its usual memory.
+ENCODER_STATES = 60_000
 
 
 def long_rows(spark: SparkSession) -> None:
