@@ -130,7 +130,12 @@ class TableStore:
         if not versions:
             raise RuntimeError(f"no committed rows of {layer}/{name} to rewrite")
         current = self.spark.read.parquet(*[f"{self.root}/{layer}/{name}/{v}" for v in versions])
-        version = new_version()
-        change(current).write.parquet(f"{self.root}/{layer}/{name}/{version}")
-        self._commit(layer, f"rewrite-{version}", version, [name], replaces=versions)
+        self.replace(layer, {name: change(current)}, versions)
         return self.read_appended(layer, name)
+
+    def replace(self, layer: str, tables: dict[str, DataFrame], versions: list[str]) -> None:
+        """Swap in new contents of several appended tables together, in place of the named versions of them."""
+        version = new_version()
+        for name, table in tables.items():
+            table.write.parquet(f"{self.root}/{layer}/{name}/{version}")
+        self._commit(layer, f"rewrite-{version}", version, list(tables), replaces=versions)

@@ -14,14 +14,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelstar.operators import (conform, deliveries, eligibility, funnel, governance, health, insights, reports,
-                                  star)
+from funnelstar.operators import (conform, deliveries, eligibility, funnel, governance, health, insights, providers,
+                                  reports, star)
 from funnelstar.operators.conform import KEY
-from funnelstar.plans import jobs, semantic
+from funnelstar.plans import history, jobs, recall, semantic
 from funnelstar.plans.funnel_plan import FunnelPlan
 from funnelstar.plans.store import TableStore
 from funnelstar.sources import bronze
-from funnelstar.sources.feeds import FEEDS, FeedSet
+from funnelstar.sources.feeds import EVENT_FEEDS, FEEDS, FeedSet
 from funnelstar.spec import UNKNOWN_MEMBER
 
 
@@ -337,6 +337,12 @@ def orphan_key_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     return deliveries.orphan_key_matches(_plan(spark, base_dir).inputs)
 
 
+def duplicate_providers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Providers on the roster under several keys, so that an opt-out under one is honoured under all."""
+    feeds = _feeds(spark, base_dir)
+    return providers.duplicate_providers(feeds.lines("hcp_roster"), feeds.accepted("unsub_log"))
+
+
 def unexplained_loss_by_provider(spark: SparkSession, base_dir: str) -> DataFrame:
     """The providers behind each unexplained difference between funnel steps."""
     p = _plan(spark, base_dir)
@@ -519,6 +525,21 @@ def lineage_publish(spark: SparkSession, base_dir: str, store_root: str | None =
     return semantic.publish_lineage(_star_store(spark, base_dir, store_root))
 
 
+def historical_star_refresh(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load new roster and event files, then publish the star that keeps history; returns its fact."""
+    store, feeds = _store(spark, store_root), _feeds(spark, base_dir)
+    for feed in ("hcp_roster", *EVENT_FEEDS):
+        jobs.load_feed(store, feeds, feed)
+    return history.publish_historical_star(store)
+
+
+def delivery_recall(spark: SparkSession, base_dir: str, files: list[str] | None = None, store_root: str | None = None) -> DataFrame:
+    """Take delivered files, by default those delivered twice, back out of every stored layer; rows per table."""
+    feeds = _feeds(spark, base_dir)
+    names = deliveries.redelivered_files(feeds) if files is None else spark.createDataFrame([(f,) for f in files], "source_file string")
+    return recall.recall_files(_star_store(spark, base_dir, store_root), feeds, names)
+
+
 def reconciliation_publish(spark: SparkSession, base_dir: str, as_of: dt.datetime = health.DEFAULT_AS_OF,
                            store_root: str | None = None) -> DataFrame:
     """Store the step-to-step reconciliation of the current star, stamped with ``as_of``."""
