@@ -2,14 +2,16 @@
 
 Every line is judged on its own: lines that are navigation, boilerplate or noise
 are removed. A document is then rejected if too little of its text is left, or
-if the text as a whole is too short or repeats itself. Ordinary lines need not end
-in punctuation, so headings and verse survive.
+if the text as a whole is too short or repeats itself. A short line without closing
+punctuation is taken for a menu entry only among others like it, so headings and
+verse survive.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,9 @@ MOST_SYMBOL_WORDS = 0.3
 #: Words in capitals only, in a line of at least LONG_LINE words.
 MOST_CAPITALS = 0.7
 LONG_LINE = 8
+#: So many short lines in a row, none of them closed by punctuation, are a menu.
+MENU_LINES = 5
+MENU_WORDS, MENU_CHARACTERS = 3, 30
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SEPARATOR = re.compile(r"[|>»•·]")
@@ -57,10 +62,26 @@ def line_fails(line: str, words: list[str]) -> bool:
     return n >= LONG_LINE and len(set(words)) <= 0.2 * n
 
 
+def menu_entry(line: str) -> bool:
+    """Whether a line that is not blank has few words and ends in a letter or digit."""
+    return len(line) <= MENU_CHARACTERS and len(words := WORD.findall(line)) <= MENU_WORDS and words[-1][-1].isalnum()
+
+
+def menu_lines(lines: list[str]) -> set[int]:
+    """Numbers of the lines that stand in a menu; blank lines do not end it."""
+    found = set()
+    for entry, run in groupby((n for n, line in enumerate(lines) if WORD.search(line)), lambda n: menu_entry(lines[n])):
+        if entry and len(numbers := list(run)) >= MENU_LINES:
+            found.update(numbers)
+    return found
+
+
 def clean_lines(text: str) -> tuple[str, int, int]:
     """The text without failing and repeated lines, its words, and how many lines repeat an earlier one."""
     kept, seen, kept_words, repeats = [], set(), 0, 0
-    for line in text.split("\n"):
+    lines = text.split("\n")
+    menus = menu_lines(lines)
+    for number, line in enumerate(lines):
         words = WORD.findall(line)
         if not words:
             kept.append(line)
@@ -68,7 +89,7 @@ def clean_lines(text: str) -> tuple[str, int, int]:
             repeats += 1
         else:
             seen.add(line)
-            if not line_fails(line, words):
+            if number not in menus and not line_fails(line, words):
                 kept.append(line)
                 kept_words += len(words)
     return "\n".join(kept), kept_words, repeats

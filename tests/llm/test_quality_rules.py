@@ -16,3 +16,14 @@ def test_counts_and_verdicts(spark, odd_docs, no_docs):
     assert not rows[5].base_failed and not rows[5].kept
     assert (rows[6].n_words, rows[6].kept) == (0, False)
     assert apply_rules(odd_docs).count() == odd_docs.count() and apply_rules(no_docs).count() == 0
+
+
+def test_menus_go_but_headings_and_verse_stay(spark):
+    menu = ["Home", "About us", "", "Our shops", "Help", "Contact", "Sign in"]
+    verse = [f"{w} over the quiet hill" for w in prose(12).split()]
+    text = "\n".join(["A heading", prose(40) + ".", *menu, "The end.", *verse, "One", "Two", "Three"])
+    docs = [(1, text), (2, "\n".join(f"Entry {w}" for w in prose(60).split())), (3, "\n".join(f"{w}," for w in prose(60).split()))]
+    rows = {r.doc_id: r for r in apply_rules(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert rows[1].kept and rows[1].clean_text.split("\n") == ["A heading", prose(40) + ".", "", "The end.", *verse, "One", "Two", "Three"]
+    assert not rows[2].base_failed and not rows[2].kept and rows[2].kept_words == 0
+    assert rows[3].kept
