@@ -32,26 +32,38 @@ def star_counts(weighted: DataFrame) -> DataFrame:
     )
 
 
-def subscriber_resolver(dim_subscriber: DataFrame, inputs: FunnelInputs, bu_brand_dim: DataFrame) -> DataFrame:
-    """(key, subscriber_sk, bu_brand_key, combos): every pairing of a dimension row with the key's conformed rows.
+def brand_lines(inputs: FunnelInputs, bu_brand_dim: DataFrame) -> DataFrame:
+    """(key, bu_brand_key, combos): how many conformed rows of each non-null key have which brand key.
 
     Conformed rows of a key are its roster lines times its account lines, so
     their brand keys are counted per roster line and scaled by the account count.
     """
-    dims = dim_subscriber.where(F.col(KEY).isNotNull()).select(KEY, "subscriber_sk")
     lines = (bu_brand_key(inputs.roster.where(F.col(KEY).isNotNull())
                           .select(KEY, "business_unit_id", "brand_id"), bu_brand_dim)
              .groupBy(KEY, "bu_brand_key").agg(F.count(F.lit(1)).alias("_lines")))
     accounts = account_counts(inputs.accounts)
     lines = lines.withColumn("a_n", F.lit(0).cast("long")) if accounts is None else lines.join(accounts, KEY, "left")
-    brands = (lines
-              .select(KEY, "bu_brand_key",
-                      (F.col("_lines") * F.greatest(F.coalesce(F.col("a_n"), F.lit(0)), F.lit(1))).alias("combos")))
-    return dims.join(brands, KEY, "left").select(
+    return lines.select(KEY, "bu_brand_key",
+                        (F.col("_lines") * F.greatest(F.coalesce(F.col("a_n"), F.lit(0)), F.lit(1))).alias("combos"))
+
+
+def subscriber_resolver(dim_subscriber: DataFrame, inputs: FunnelInputs, bu_brand_dim: DataFrame) -> DataFrame:
+    """(key, subscriber_sk, bu_brand_key, combos): every pairing of a dimension row with the key's conformed rows."""
+    dims = dim_subscriber.where(F.col(KEY).isNotNull()).select(KEY, "subscriber_sk")
+    return dims.join(brand_lines(inputs, bu_brand_dim), KEY, "left").select(
         KEY, "subscriber_sk", F.coalesce(F.col("bu_brand_key"), F.lit(UNKNOWN_KEY).cast("long")).alias("bu_brand_key"),
         F.coalesce(F.col("combos"), F.lit(1).cast("long")).alias("combos"))
 
 
+def fact_outcomes(weighted: DataFrame, brands: DataFrame) -> DataFrame:
+    """Fact rows per business key and brand key, before subscribers are numbered."""
+    rows = weighted.select(KEY, "checkpoint_key", "reason_key", "event_status", "copies").join(brands, KEY, "left")
+    return rows.select(
+        KEY, F.coalesce(F.col("bu_brand_key"), F.lit(UNKNOWN_KEY).cast("long")).alias("bu_brand_key"),
+        "checkpoint_key", "reason_key", "event_status",
+        (F.col("copies") * F.coalesce(F.col("combos"), F.lit(1).cast("long"))).alias("copies"))
+
+
 def fact_weighted(weighted: DataFrame, resolver: DataFrame) -> DataFrame:
     """Fact rows as (surrogate keys, checkpoint, reason, status, copies); unmatched keys resolve to -1."""
     joined = weighted.select(KEY, "checkpoint_key", "reason_key", "event_status", "copies").join(

@@ -23,7 +23,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,8 @@ from funnelstar.session import checkpoint_dir
 
 COMMIT_SCHEMA = ("layer string, batch_key string, version string, tables string, committed_at timestamp_ntz, "
                  "replaces string")
+#: Tables of one commit that are written side by side.
+TABLES_AT_ONCE = 4
 
 
 def new_version() -> str:
@@ -74,12 +78,23 @@ class TableStore:
         (self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_commits"))
 
+    def _write(self, layer: str, version: str, tables: dict[str, DataFrame], partition_by: str | None = None) -> None:
+        """Write tables a few at a time, so that small ones do not leave the cluster waiting."""
+        def write(name: str) -> None:
+            folders = partition_by if partition_by in tables[name].columns else None
+            tables[name].write.parquet(f"{self.root}/{layer}/{name}/{version}", partitionBy=folders)
+
+        with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+            list(pool.map(inheritable_thread_target(self.spark)(write), tables))
+
     # Replaced layers --------------------------------------------------------------------------
     def publish(self, layer: str, tables: dict[str, DataFrame], partition_by: str | None = None) -> str:
-        """Write a complete new version of the layer's tables, then make them visible together."""
+        """Write a complete new version of the layer's tables, then make them visible together.
+
+        Tables with the column ``partition_by`` get one folder per value of it.
+        """
         version = new_version()
-        for name, df in tables.items():
-            df.write.parquet(f"{self.root}/{layer}/{name}/{version}", partitionBy=partition_by)
+        self._write(layer, version, tables, partition_by)
         self._commit(layer, version, version, list(tables))
         return version
 
@@ -100,24 +115,26 @@ class TableStore:
         if any(c.batch_key == batch_key for c in self.commits(layer)):
             return False
         version = new_version()
-        for name, df in tables.items():
-            df.write.parquet(f"{self.root}/{layer}/{name}/{version}")
+        self._write(layer, version, tables)
         self._commit(layer, batch_key, version, list(tables))
         return True
 
-    def visible_versions(self, layer: str, name: str) -> list[str]:
-        """Committed versions holding rows of an appended table, minus those a rewrite superseded."""
-        holding = [c for c in self.commits(layer) if name in c.tables.split(",")]
+    def visible_versions(self, layer: str, name: str, commits: list | None = None) -> list[str]:
+        """Committed versions holding rows of an appended table, minus those a rewrite superseded.
+
+        A caller that asks for many tables can read the layer's ``commits`` once and pass them.
+        """
+        holding = [c for c in (self.commits(layer) if commits is None else commits) if name in c.tables.split(",")]
         superseded = {v for c in holding if c.replaces for v in c.replaces.split(",")}
         return [c.version for c in holding if c.version not in superseded]
 
-    def read_appended(self, layer: str, name: str, schema=None, besides: set[str] = frozenset()) -> DataFrame | None:
-        """All committed batches of an appended table, but for the versions named in ``besides``."""
-        paths = [f"{self.root}/{layer}/{name}/{v}" for v in self.visible_versions(layer, name) if v not in besides]
-        if not paths:
-            return None
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*paths)
+    def read_appended(self, layer: str, name: str) -> DataFrame | None:
+        """All committed batches of an appended table."""
+        return self.read_parts(layer, name, self.visible_versions(layer, name))
+
+    def read_parts(self, layer: str, name: str, parts: list[str]) -> DataFrame | None:
+        """The named versions of a table, or folders inside them, as one table; None if there are none."""
+        return self.spark.read.parquet(*[f"{self.root}/{layer}/{name}/{part}" for part in parts]) if parts else None
 
     def rewrite(self, layer: str, name: str, change) -> DataFrame:
         """Replace an appended table by ``change(current table)``, written as one new version.
@@ -136,6 +153,5 @@ class TableStore:
     def replace(self, layer: str, tables: dict[str, DataFrame], versions: list[str]) -> None:
         """Swap in new contents of several appended tables together, in place of the named versions of them."""
         version = new_version()
-        for name, table in tables.items():
-            table.write.parquet(f"{self.root}/{layer}/{name}/{version}")
+        self._write(layer, version, tables)
         self._commit(layer, f"rewrite-{version}", version, list(tables), replaces=versions)
