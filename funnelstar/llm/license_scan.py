@@ -4,7 +4,10 @@ Every run of three words of a document is joined to the places where a template
 has the same run. A copy of the template shows as many such hits with the same
 offset between document and template, its diagonal. Inserted or missing words
 move a copy to a neighbouring diagonal, so near ones are merged. A merged group is
-accepted if it covers enough of the template within a span of about its length.
+then judged word by word: enough of the template's words must stand in matching
+runs, within a span of about the template's length. One changed word thus costs one
+word, not the three runs it breaks. Short wordings must match whole, as a single
+word tells their licences apart.
 """
 
 from __future__ import annotations
@@ -16,12 +19,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelstar.llm.license_texts import NAMING_PHRASES, PASSAGES
+from funnelstar.llm.saved import saved
 from funnelstar.llm.words import ALPHANUMERIC, blocks, count_words, find_words, identified, join_found, list_of, windows
 
 GRAM = 3
 #: Diagonals of one copy may differ by a tenth of the template's words, but by no more than this.
 MOST_SLIP = 8
 LEAST_COVER = 0.8
+#: Templates of fewer words must match whole.
+SHORT_WORDS = 10
 MOST_STRETCH = 1.25
 
 
@@ -57,9 +63,11 @@ def diagonals(texts: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def copies(votes: DataFrame) -> DataFrame:
-    """Copies of templates: neighbouring diagonals merged, with the share of the template found in them."""
+    """Copies of templates: neighbouring diagonals merged, with the share of the template's words found in them."""
     along = Window.partitionBy("id", "version", "template").orderBy("diagonal")
-    slip = F.least(F.floor((F.col("size") + GRAM - 1) / 10), F.lit(MOST_SLIP))
+    words = F.col("size") + GRAM - 1
+    slip = F.least(F.floor(words / 10), F.lit(MOST_SLIP))
+    matched = F.flatten(F.transform(F.flatten(F.collect_set("places")), lambda place: F.sequence(place, place + GRAM - 1)))
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > slip, F.lit(True))
     return (
         votes.withColumn("apart", apart.cast("int")).withColumn("copy", F.sum("apart").over(along))
@@ -67,12 +75,13 @@ def copies(votes: DataFrame) -> DataFrame:
         .agg(
             F.min(F.col("diagonal") + F.array_min("places")).alias("start"),
             F.max(F.col("diagonal") + F.array_max("places") + GRAM).alias("end"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"),
+            F.size(F.array_distinct(matched)).alias("found"),
         )
-        .withColumn("cover", F.col("found") / F.col("size"))
+        .withColumn("cover", F.col("found") / words)
         .withColumn(
             "accepted",
-            (F.col("cover") >= LEAST_COVER) & (F.col("end") - F.col("start") <= MOST_STRETCH * (F.col("size") + GRAM - 1)),
+            (F.col("cover") >= F.when(words < SHORT_WORDS, 1.0).otherwise(LEAST_COVER))
+            & (F.col("end") - F.col("start") <= MOST_STRETCH * words),
         )
     )
 
@@ -86,7 +95,7 @@ def licenses(docs: DataFrame, key: str = "doc_id", phrases: dict = NAMING_PHRASE
     texts have no words and no licence. Rows equal in key and text are one.
     """
     texts = identified(docs, key)
-    votes = diagonals(texts, template_grams(docs.sparkSession, phrases, passages))
+    votes = saved(diagonals(texts, template_grams(docs.sparkSession, phrases, passages)), "licence-votes")
     named = F.col("naming") & (F.size("places") == F.col("size"))
     places = votes.where(named).groupBy("id", "version").agg(
         F.count("*").alias("n_named"), F.min("diagonal").alias("first_word"), F.max("diagonal").alias("last_word"),

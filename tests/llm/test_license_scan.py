@@ -16,3 +16,16 @@ def test_phrases_and_changed_passages(spark, odd_docs, no_docs):
     assert (rows[4].n_named, rows[4]["labels"], rows[5]["labels"]) == (0, [], ["gpl-3"])
     assert (rows[6].n_words, rows[6].n_named, rows[6].first_word, rows[6].score) == (0, 0, None, 0.0)
     assert licenses(odd_docs).where("n_named > 0").count() == 0 and licenses(no_docs).count() == 0
+
+
+def test_edited_licences(spark):
+    """A notice that lost words here and there is still found; another version's short name is not."""
+    mit = next(text for label, text in PASSAGES if label == "mit").split()
+    docs = [
+        (1, " ".join(w for i, w in enumerate(mit) if i % 12 != 5)), (2, " ".join(mit[: len(mit) // 2])),
+        (3, "GNU General Public License, version 4"), (4, "licensed under CC BY-ND"),
+        (5, " filler words between ".join(" ".join(mit[i : i + 4]) for i in range(0, len(mit), 4))),
+    ]
+    rows = {r.id: r for r in licenses(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert {i: r["labels"] for i, r in rows.items()} == {1: ["mit"], 2: [], 3: [], 4: [], 5: []}
+    assert rows[1].score == rows[1].n_words / 67  # the whole passage has 67 words
