@@ -70,3 +70,18 @@ def test_governed_extracts(spark, scratch):
         assert set(counts) == {("raw_hcp_subscriber", 2, masked), ("raw_subscribers", 2, masked), ("subscriber", visible, 0), ("dim_subscriber", 2, masked)}
         written = store.read(f"extracts_{role}", "subscriber")
         assert written.schema["npi"].metadata == {"classification": "PII"} and "_stored" not in written.columns
+
+
+def test_streams_share_out_large_files(spark, scratch):
+    lines = [[str(i), "", "", "", f"H{i}", TIME] for i in range(2000)]
+    land(f"{scratch}/landing", "send_log", "sent [1] 100%.csv", lines)
+    seen = []
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        ingest.run_streams(spark, f"{scratch}/landing", f"{scratch}/progress", ["send_log"],
+                           lambda feed, df, _: seen.append((feed, df.rdd.getNumPartitions(), df.select("source_file", "job_id").distinct().count())))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    [(feed, tasks, rows_read)] = seen
+    assert (feed, rows_read) == ("send_log", 2000) and tasks > 2
