@@ -11,6 +11,7 @@ from feeds_builder import feed_set
 from funnelstar.operators import conform, governance
 from funnelstar.plans import jobs
 from funnelstar.plans.store import TableStore
+from funnelstar.sources import bronze
 from funnelstar.streaming import ingest
 from test_deliveries import land
 
@@ -85,3 +86,11 @@ def test_streams_share_out_large_files(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     [(feed, tasks, rows_read)] = seen
     assert (feed, rows_read) == ("send_log", 2000) and tasks > 2
+
+
+def test_silver_batch_judges_its_files_once(spark, folders, monkeypatch):
+    landing, scratch = folders
+    judged, write = [], bronze.stored
+    monkeypatch.setattr(bronze, "stored", lambda table, name: judged.append(name) or write(table, name))
+    ingest.outreach_event_stream(spark, landing, TableStore(spark, f"{scratch}/store"), f"{scratch}/progress")
+    assert "rejected-bounce_log" in judged and len(judged) == len(set(judged))
