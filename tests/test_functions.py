@@ -27,12 +27,19 @@ def one_named(spark, expr, value):
     ("2026-02-29 00:00:00", None), ("2026-13-01 00:00:00", None), ("2026-07-01 24:00:00", None),
     ("2026-07-01 23:59:60", None), ("07/01/2026 00:02:03 AM", None), ("07/01/2026 13:02:03 PM", None),
     ("00/00/0000", None), ("#VALUE!", None), ("N/A", None), (" 2026-07-01 01:02:03", None),
-    ("2026-7-1 01:02:03", None), (None, None),
+    ("2026-7-1 01:02:03", None), ("2026-07-01 01:02:3Z", None), ("2026-07-01 01:02:3 ", None),
+    ("2026-07-01 01:02:03Z", None), (None, None),
 ])
 def test_parse_time(spark, text, want):
     assert one_named(spark, parse_time, text) == want
 
 
+def test_common_times_need_no_regular_expression(spark):
+    """The cheap layout check stands before the expressions that every other text has to pass."""
+    plan = spark.range(1).select(F.col("id").cast("string").alias("v")).select(parse_time("v"))._jdf.queryExecution().analyzed().toString()
+    assert 0 < plan.index("length(v") < plan.index("RLIKE")
+
+
 @pytest.mark.parametrize("text,want", [("12", 12), ("-3", -3), ("+5", 5), ("12,345", None), (" 1", None),
                                        ("99999999999999999999", None), (None, None), ("", None)])
 def test_parse_count(spark, text, want):
