@@ -35,9 +35,13 @@ def latest_state(events: DataFrame, event_time: str, states: DataFrame, state_ti
                .withColumn("_minute", minute_of(F.col("_at"))))
     dated = stacked.where(F.col("_key").isNotNull() & F.col("_at").isNotNull())
 
-    minutes = dated.groupBy("_key", "_minute").agg(F.max("_state").alias("_newest"))
-    earlier = Window.partitionBy("_key").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
-    before = minutes.select("_key", "_minute", F.max("_newest").over(earlier).alias("_before")).where("_before is not null")
+    # Events only add their minutes here. They are many, and a greatest state is found by sorting.
+    asked = dated.where("_event is not null").select("_key", "_minute").distinct()
+    minutes = (dated.where("_state is not null").groupBy("_key", "_minute").agg(F.max("_state").alias("_newest"), F.lit(False).alias("_asked"))
+               .unionByName(asked.select("*", nothing.cast(known.schema["_state"].dataType).alias("_newest"), F.lit(True).alias("_asked"))))
+    earlier = Window.partitionBy("_key").orderBy("_minute").rangeBetween(Window.unboundedPreceding, -1)
+    before = (minutes.withColumn("_before", F.max("_newest").over(earlier)).where("_asked and _before is not null")
+              .select("_key", "_minute", "_before"))
     in_minute = Window.partitionBy("_key", "_minute").orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     found = (dated.withColumn("_now", F.max("_state").over(in_minute)).where("_event is not null")
              .join(before, ["_key", "_minute"], "left")

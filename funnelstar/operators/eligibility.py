@@ -17,6 +17,7 @@ from funnelstar.functions.aggregates import count_where
 from funnelstar.functions.parsing import ntz_literal, parse_do_not_contact
 from funnelstar.operators.asof import latest_state
 from funnelstar.operators.conform import KEY, latest_per_key
+from funnelstar.plans.store import stored
 from funnelstar.spec import DEFAULT_SPEC, UNKNOWN_KEY, FunnelSpec
 
 ABSENT, SEND_READY = "ABSENT", "SEND_READY"
@@ -114,8 +115,11 @@ def sends_against_consent(history: DataFrame, sends: DataFrame, unsubs: DataFram
     """
     left = unsubs.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.min("unsub_date_utc").alias("left_at"))
     on_roster = history.select(KEY).distinct().join(left, KEY, "left")
-    sent = (sends.where(F.col(KEY).isNotNull() & F.col("event_date").isNotNull())
-            .select("job_id", KEY, F.col("event_date").alias("sent_at")).distinct().join(on_roster, KEY))
+    # A key outside the roster can hold a large share of all sends. Looked up in a hash table of the
+    # roster's keys, they pass one by one and are never sorted. What is left is stored, as it is read twice.
+    sent = stored(sends.where(F.col(KEY).isNotNull() & F.col("event_date").isNotNull())
+                  .select("job_id", KEY, F.col("event_date").alias("sent_at")).distinct()
+                  .join(on_roster.hint("shuffle_hash"), KEY), "sends-on-roster")
     broken = rule_breaches(spec)
     versions = history.select(KEY, "valid_from", broken["no_consent"].alias("no_consent"), broken["do_not_contact"].alias("do_not_contact"))
     judged = latest_state(sent, "sent_at", versions, "valid_from", KEY)

@@ -88,6 +88,14 @@ def test_later_roster_changes_alter_no_earlier_verdict(spark):
     assert found(first) == set() and found(first + change) == {"2"}
 
 
+def test_sends_outside_the_roster_are_dropped_unsorted(odd, monkeypatch):
+    """A key unknown to the roster can hold most sends, so looking it up must not sort them."""
+    plans = []
+    monkeypatch.setattr(eligibility, "stored", lambda table, name: plans.append(table._jdf.queryExecution().sparkPlan().toString()) or table)
+    eligibility.sends_against_consent(odd[0]["history"], odd[0]["sends"], odd[0]["unsubs"])
+    assert [line for line in plans[0].splitlines() if "Join" in line][0].count("ShuffledHashJoin")
+
+
 def test_latest_state_of_a_heavy_key(spark):
     start = dt.datetime(2026, 7, 1)
     events = [("hot", start + dt.timedelta(seconds=37 * i), i) for i in range(400)] + [("cold", start, -1), (None, start, -2), ("hot", None, -3)]
