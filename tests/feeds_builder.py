@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from funnelstar.sources.feeds import FEEDS, FeedSet
 
 LOAD_TS = dt.datetime(2026, 7, 2, 6, 30, 0)
@@ -25,3 +27,15 @@ def feed_frame(spark, feed: str, lines: list[dict]):
 
 def feed_set(spark, **lines) -> FeedSet:
     return FeedSet({name: feed_frame(spark, name, lines.get(name, [])) for name in FEEDS})
+
+
+def counting_reads(lines):
+    """The lines, and an accumulator that counts how often one of them is read."""
+    reads = lines.sparkSession.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def read(name):
+        reads.add(1)
+        return name
+
+    return lines.withColumn("source_file", read("source_file")), reads

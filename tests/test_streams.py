@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from compare import rows
-from feeds_builder import feed_set
+from feeds_builder import counting_reads, feed_frame, feed_set
 from funnelstar.operators import conform, governance
 from funnelstar.plans import jobs
 from funnelstar.plans.store import TableStore
@@ -47,6 +47,16 @@ def test_late_bounces_take_reached_sends_back(spark, folders):
     assert set(rows(current)) == {("H1", "REACHED", None, dt.datetime(2026, 7, 1, 10)), (None, "REACHED", None, dt.datetime(2026, 7, 1, 10))}
 
 
+def test_sends_are_read_once_per_batch(spark, scratch):
+    sends = [{"subscriber_key": key, "event_date": time, "source_file": name}
+             for name, time in (("a", TIME), ("b", "N/A")) for key in ("H1", "H2", None)]
+    lines, reads = counting_reads(feed_frame(spark, "send_log", sends + [{"subscriber_key": "H3", "event_date": TIME, "source_file": "b"}]))
+    store = TableStore(spark, f"{scratch}/store")
+    ingest.append_reached_batch(store, "send_log", lines, 0)
+    assert Counter(r.subscriber_key for r in ingest.current_reached_sends(store).collect()) == Counter(["H1", "H2", None])
+    assert reads.value == 7
+
+
 def test_silver_and_bronze_streams_resume(spark, folders):
     landing, scratch = folders
     store = TableStore(spark, f"{scratch}/store")
