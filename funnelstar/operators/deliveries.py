@@ -9,32 +9,34 @@ from pyspark.sql import functions as F
 
 from funnelstar.operators import funnel
 from funnelstar.operators.conform import KEY
+from funnelstar.plans.store import stored
 from funnelstar.sources.feeds import FEEDS, Feed, FeedSet
 
 
 def file_contents(lines: DataFrame, feed: Feed) -> DataFrame:
     """One row per file: its number of lines, load time, and a fingerprint that the order of lines does not change.
 
-    The fingerprint is the sum of two 64-bit hashes of each line, so doubled lines count.
-    Hashes skip nulls; which fields are null is therefore hashed too.
+    The fingerprint sums two 64-bit hashes of each line, so doubled lines count. The halves of
+    a hash are summed apart, which cannot overflow. Hashes skip nulls; which fields are null is
+    therefore hashed too.
     """
     empty = [F.col(c).isNull() for c in feed.fields]
     first, second = F.xxhash64(*feed.fields, *empty), F.xxhash64(F.lit(feed.name), *empty, *reversed(feed.fields))
-    total = [F.sum(h.cast("decimal(20,0)")) for h in (first, second)]
-    return lines.groupBy("source_file").agg(
+    hashed = lines.select("source_file", "load_ts", first.alias("_first"), second.alias("_second"))
+    total = [F.sum(half) for h in ("_first", "_second") for half in (F.shiftright(h, 32), F.col(h).bitwiseAND(F.lit(0xFFFFFFFF)))]
+    return hashed.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("total_lines"), F.min("load_ts").alias("load_timestamp"), F.struct(*total).alias("contents"))
 
 
 def redelivered_files(feeds: FeedSet) -> DataFrame:
     """Files that hold the same lines as an earlier file of their feed, whatever their names."""
-    parts = []
-    for feed in FEEDS.values():
-        files = file_contents(feeds.lines(feed.name), feed)
-        first = files.groupBy("contents", "total_lines").agg(F.min(F.struct("load_timestamp", "source_file")).alias("first"))
-        parts.append(files.join(first, ["contents", "total_lines"]).where(F.col("source_file") != F.col("first.source_file")).select(
-            "source_file", F.lit(feed.raw_table).alias("target_table"), F.col("first.source_file").alias("first_file"),
-            "total_lines", "load_timestamp"))
-    return reduce(DataFrame.unionByName, parts)
+    contents = [file_contents(feeds.lines(feed.name), feed).withColumn("target_table", F.lit(feed.raw_table)) for feed in FEEDS.values()]
+    # One row per file is stored, so that the lines are read once.
+    files = stored(reduce(DataFrame.unionByName, contents), "file-contents")
+    same = ["target_table", "contents", "total_lines"]
+    first = files.groupBy(*same).agg(F.min(F.struct("load_timestamp", "source_file")).alias("first"))
+    return files.join(first, same).where(F.col("source_file") != F.col("first.source_file")).select(
+        "source_file", "target_table", F.col("first.source_file").alias("first_file"), "total_lines", "load_timestamp")
 
 
 def orphan_key_matches(inputs: funnel.FunnelInputs) -> DataFrame:

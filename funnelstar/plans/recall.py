@@ -52,8 +52,9 @@ def recall_raw(store: TableStore, feeds: FeedSet, files: DataFrame) -> None:
         if feed.keeps_file_name:
             tables[feed.raw_table] = table.join(names.toDF("source_file_name"), "source_file_name", "left_anti").select(*table.columns)
         else:
-            lines = feeds.lines(name).join(names, "source_file", "left_semi")
-            tables[feed.raw_table] = without_lines(table, bronze.raw_table(lines, feed))
+            # Only accepted files are recalled, so they are not judged again.
+            lines = bronze.typed_lines(feeds.lines(name).join(names, "source_file", "left_semi"), feed)
+            tables[feed.raw_table] = without_lines(table, stored(lines, f"recalled-{name}"))
     store.replace(jobs.BRONZE, tables, sorted(set(read)))
 
 

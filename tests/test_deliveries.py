@@ -6,7 +6,7 @@ import os
 from collections import Counter
 
 from compare import data_dir, rows
-from feeds_builder import feed_set
+from feeds_builder import counting_reads, feed_set
 from funnelstar import queries
 from funnelstar.operators import deliveries
 from funnelstar.operators.funnel import FunnelInputs
@@ -39,6 +39,13 @@ def test_nulls_and_doubled_lines_tell_files_apart(spark):
     assert [(r.source_file, r.first_file) for r in found] == [("f2", "f1")]
 
 
+def test_lines_are_read_once_to_compare_files(spark):
+    feeds = feed_set(spark, list_memberships=[{"subscriber_key": key, "source_file": name} for name in ("f1", "f2") for key in "abc"])
+    lines, reads = counting_reads(feeds.lines("list_memberships"))
+    found = deliveries.redelivered_files(feeds.replace(list_memberships=lines)).select("source_file").collect()
+    assert [r.source_file for r in found] == ["f2"] and reads.value == 6
+
+
 def test_orphan_keys(spark):
     feeds = feed_set(spark, hcp_roster=[{"subscriber_key": k} for k in ("H1", "H1", "h2", "H2 ", "H 3", None)],
                      send_log=[{"subscriber_key": k, "event_date": "2026-07-01 10:00:00"} for k in (" h1", " h1", "H1", "H2", "H3", None)],
