@@ -21,6 +21,8 @@ RECON_COLUMNS = ("from_checkpoint_key", "to_checkpoint_key", "from_checkpoint_na
 LINEAGE_COLUMNS = (KEY, "step_sequence", "checkpoint_name", "event_status", "reason_description",
                    "responsible_party")
 SLA_PCT = 5
+#: Equal lineage rows that are sorted as one.
+LINEAGE_BLOCK = 8
 
 
 def _sum_if(cond: Column, value: str = "fact_rows") -> Column:
@@ -204,25 +206,32 @@ def quality_sla(recon: DataFrame) -> DataFrame:
             .orderBy(F.col("unexplained_pct").desc_nulls_last()))
 
 
+def labelled_lineage(lineage: DataFrame, dim_cp: DataFrame, dim_rsn: DataFrame) -> DataFrame:
+    """Counted fact rows with their step, reason and owner."""
+    return (lineage.join(F.broadcast(dim_cp.select("checkpoint_key", "step_sequence", "checkpoint_name")),
+                         "checkpoint_key")
+            .join(F.broadcast(dim_rsn.select("reason_key", "reason_description", "responsible_party")),
+                  "reason_key", "left")
+            .select(*LINEAGE_COLUMNS, "reason_key", "copies"))
+
+
 def lineage_rows(lineage: DataFrame, dim_cp: DataFrame, dim_rsn: DataFrame) -> DataFrame:
     """Every fact row with its step, reason and owner, in no order; ``_copy`` tells equal rows apart."""
-    labelled = (lineage.join(F.broadcast(dim_cp.select("checkpoint_key", "step_sequence", "checkpoint_name")),
-                             "checkpoint_key")
-                .join(F.broadcast(dim_rsn.select("reason_key", "reason_description", "responsible_party")),
-                      "reason_key", "left")
-                .select(*LINEAGE_COLUMNS, "reason_key", "copies"))
-    return expand(labelled, position="_copy")
+    return expand(labelled_lineage(lineage, dim_cp, dim_rsn), position="_copy")
 
 
 def subscriber_lineage(lineage: DataFrame, dim_cp: DataFrame, dim_rsn: DataFrame) -> DataFrame:
     """Every fact row with business key, step, status, reason and owner, by key then step.
 
-    Order within a (key, step) tie is free, so ties are broken by a hash of
-    the row's reason, status and copy number. Every sort key is then distinct,
-    and the range partitioning of the global sort can split even the orphan
-    rows collected under 'UNKNOWN' across many tasks.
+    Equal rows are sorted in blocks of a few, which are written out afterwards, so
+    far fewer rows are shuffled than returned. Order within a (key, step) tie is
+    free, so ties are broken by a hash of the row's reason, status and block number.
+    Every sort key is then distinct, and the range partitioning of the global sort
+    can split even the orphan rows collected under 'UNKNOWN' across many tasks.
     """
-    rows = lineage_rows(lineage, dim_cp, dim_rsn)
-    tiebreak = F.xxhash64("reason_key", "event_status", "_copy")
-    return (rows.orderBy(F.col(KEY).asc_nulls_last(), F.col("step_sequence").asc_nulls_last(), tiebreak)
-            .select(*LINEAGE_COLUMNS))
+    counted = labelled_lineage(lineage, dim_cp, dim_rsn).withColumn("_blocks", F.ceil(F.col("copies") / LINEAGE_BLOCK))
+    blocks = expand(counted, copies="_blocks", position="_block")
+    tiebreak = F.xxhash64("reason_key", "event_status", "_block")
+    ordered = blocks.orderBy(F.col(KEY).asc_nulls_last(), F.col("step_sequence").asc_nulls_last(), tiebreak)
+    size = F.least(F.lit(LINEAGE_BLOCK), F.col("copies") - F.col("_block") * LINEAGE_BLOCK).cast("int")
+    return ordered.select(*LINEAGE_COLUMNS, F.explode(F.array_repeat(F.lit(0), size)).alias("_i")).drop("_i")

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import rows
-from funnelstar.operators import reports, star
+from funnelstar.operators import dimensions, reports, star
 from funnelstar.plans import jobs, semantic
 from funnelstar.plans.store import TableStore
 from test_golden_funnel import campaign
@@ -54,3 +54,13 @@ def test_lineage_lookup_reads_one_folder(built):
         assert [r.step_sequence for r in found.collect()] == [r.step_sequence for r in want.collect()]
     plan_text = semantic.stored_lineage_lookup(store, "H01")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(folder" in plan_text
+
+
+def test_equal_lineage_rows_are_sorted_together(spark):
+    counts = {("B", 9): 21, ("A", 9): 8, ("A", 1): 1}
+    lineage = spark.createDataFrame([(key, step, -1, "OPENED", n) for (key, step), n in counts.items()],
+                                    "subscriber_key string, checkpoint_key long, reason_key long, event_status string, copies long")
+    found = reports.subscriber_lineage(lineage, dimensions.dim_checkpoint(spark), dimensions.dim_reason(spark))
+    assert [(r.subscriber_key, r.step_sequence + 1) for r in found.collect()] == [row for row in sorted(counts) for _ in range(counts[row])]
+    plan_text = found._jdf.queryExecution().executedPlan().toString()
+    assert plan_text.index("Generate explode") < plan_text.index("Sort [")
